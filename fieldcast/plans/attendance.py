@@ -270,3 +270,13 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
         "horizon", F.col("label").cast("int"), cnt.cast("long").alias("rows"),
         F.when(F.col("label") == 1, F.col("q") / F.greatest(F.col("p"), F.lit(1))).otherwise(F.lit(1.0)).alias("ratio_weight"),
         F.try_divide((F.col("p") + F.col("q")).cast("double"), (F.lit(2) * cnt).cast("double")).alias("balanced_weight"))
+
+
+def stratified_folds(spark: SparkSession, data_dir: str, k: int = 7, seed: int = 42) -> DataFrame:
+    """Label-stratified folds 0..k-1 of labelled training rows, one assignment per horizon."""
+    train = read_table(spark, data_dir, "train_attendance")
+    stacked = train.select("ID", F.explode(F.array(*[
+        F.struct(F.lit(rates.short(lab)).alias("horizon"), F.col(lab).alias("label")) for lab in LABELS])).alias("_hl"))
+    labelled = stacked.select("ID", "_hl.horizon", "_hl.label").where(F.col("label").isNotNull())
+    from ..operators.ranking import stratified_folds as assign
+    return assign(labelled, "ID", ["horizon", "label"], k, seed).select("ID", "horizon", F.col("label").cast("int"), "fold")
