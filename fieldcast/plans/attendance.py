@@ -280,3 +280,28 @@ def stratified_folds(spark: SparkSession, data_dir: str, k: int = 7, seed: int =
     labelled = stacked.select("ID", "_hl.horizon", "_hl.label").where(F.col("label").isNotNull())
     from ..operators.ranking import stratified_folds as assign
     return assign(labelled, "ID", ["horizon", "label"], k, seed).select("ID", "horizon", F.col("label").cast("int"), "fold")
+
+
+def _topic_text(spark: SparkSession, data_dir: str):
+    from ..operators import text
+    _, train, _, rows = attendance_with_rows(spark, data_dir)
+    train = train.withColumn("topics_text", join_items("topics"))
+    rows = rows.withColumn("topics_text", join_items("topics"))
+    stops = text.english_stop_words()
+    vocab = text.fit_vocabulary(train, "ID", "topics_text", stops)
+    return rows, vocab, stops
+
+
+def topic_tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TF-IDF weights of each row's topic words against a 150-term training vocabulary."""
+    from ..operators import text
+    rows, vocab, stops = _topic_text(spark, data_dir)
+    return text.tfidf_weights(rows, vocab, "ID", "topics_text", stops)
+
+
+def tfidf_row_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum, maximum and vocabulary-wide mean of each row's topic TF-IDF weights."""
+    from ..operators import text
+    rows, vocab, stops = _topic_text(spark, data_dir)
+    w = text.tfidf_weights(rows, vocab, "ID", "topics_text", stops)
+    return text.tfidf_row_stats(rows, w, vocab, "ID")
