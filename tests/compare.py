@@ -1,5 +1,6 @@
 """Frame comparison used by the tests: same rows as multisets, doubles within tolerance."""
 
+import datetime
 import math
 
 import numpy as np
@@ -18,7 +19,9 @@ def _norm(v):
     if isinstance(v, (np.floating,)):
         return None if math.isnan(float(v)) else float(v)
     if isinstance(v, pd.Timestamp):
-        return v.date()
+        v = v.to_pydatetime()
+    if isinstance(v, datetime.datetime):
+        return v.date() if v.time() == datetime.time(0) else v.replace(tzinfo=None)
     return v
 
 
