@@ -248,3 +248,48 @@ def stratified_holdout_split(spark: SparkSession, data_dir: str, fraction: float
     """A label-stratified holdout of ``ceil(fraction*n)`` summary training records."""
     train, _ = _summary(spark, data_dir)
     return stratified_holdout(train.select("ID", LABEL), "ID", LABEL, fraction, seed)
+
+
+def prepared_dataset(train: DataFrame, test: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The preparation pipeline: fills, encodings, profiles, interactions, scaling and dummies.
+
+    Returns the prepared rows of both tables (``ID``, ``split``, label, features) and the
+    ordered feature names.
+    """
+    both = _both(train, test).withColumn("num_topics", raw_item_count("topics_list"))
+    both = encoding.fill_constants(both, {"days_to_second_training": 999.0, "has_second_training": 0,
+                                          **{c: "Unknown" for c in SUMMARY_CATEGORIES}})
+    both = _median_fill_per_table(both, ["belong_to_cooperative", *SUMMARY_COUNTERS])
+    train_f = both.where(F.col("split") == "train")
+    both = encoding.mean_encoding(both, train_f, "trainer", LABEL, "trainer_encoded")
+    both = encoding.mean_encoding(both, train_f, "county", LABEL, "county_encoded")
+    both = interaction_features(both)
+    both = both.withColumn("training_frequency", F.col("num_total_trainings") / (F.col("days_to_second_training") + 1))
+    prof = trainer_profile_features(train, test).select("ID", *PROFILE_COLUMNS)
+    both = both.join(prof, "ID", "left")
+    both = encoding.standardize(both, both.where(F.col("split") == "train"), SCALED)
+    levels = sorted((r["column_name"], r["value"]) for r in encoding.dummy_levels(
+        both.where(F.col("split") == "train"), DUMMY_COLUMNS).collect())
+    both = encoding.dummy_encode(both, levels)
+    drop = {"ID", "split", LABEL, "topics_list", "first_training_date", "trainer", "train_split"}
+    features = [c for c in both.columns if c not in drop]
+    return both.select("ID", "split", LABEL, *features), features
+
+
+def prepared_dataset_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 42) -> DataFrame:
+    """Prepared features with an 80/20 stratified holdout, written as train, validation and test tables.
+
+    The three tables and the ordered feature names are written under ``out_dir``; the
+    returned frame is every prepared row with its ``split`` (train, validation or test).
+    """
+    from ..session import run_folder
+    train, test = _summary(spark, data_dir)
+    prepared, features = prepared_dataset(train, test)
+    hold = stratified_holdout(train.select("ID", LABEL), "ID", LABEL, 0.2, seed).select("ID", F.col("split").alias("_part"))
+    out = prepared.join(hold, "ID", "left").withColumn(
+        "split", F.when(F.col("split") == "test", F.lit("test")).otherwise(F.col("_part"))).drop("_part")
+    target = out_dir or run_folder(spark, "prepared-dataset")
+    out.write.mode("errorifexists").partitionBy("split").parquet(f"{target}/tables")
+    spark.createDataFrame([(i, n) for i, n in enumerate(features)], "position int, name string").coalesce(1) \
+        .write.mode("errorifexists").parquet(f"{target}/feature_names")
+    return spark.read.parquet(f"{target}/tables")
