@@ -82,13 +82,15 @@ def pearson(a: str, b: str):
 
 
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
-    """All ordered pairs ``(column_a, column_b, corr)`` from one aggregation over the table."""
-    pairs = [(a, b) for a, b in product(columns, columns)]
-    aggs = [pearson(a, b).alias(f"c{i}") for i, (a, b) in enumerate(pairs)]
-    wide = df.agg(*aggs)
-    return wide.select(F.explode(F.array(*[
-        F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.col(f"c{i}").alias("corr"))
-        for i, (a, b) in enumerate(pairs)])).alias("_p")).select("_p.*")
+    """All ordered pairs ``(column_a, column_b, corr)``; each unordered pair is aggregated once."""
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    wide = df.agg(*[pearson(a, b).alias(f"c{i}") for i, (a, b) in enumerate(pairs)])
+    cells = []
+    for i, (a, b) in enumerate(pairs):
+        cells.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.col(f"c{i}").alias("corr")))
+        if a != b:
+            cells.append(F.struct(F.lit(b).alias("column_a"), F.lit(a).alias("column_b"), F.col(f"c{i}").alias("corr")))
+    return wide.select(F.explode(F.array(*cells)).alias("_p")).select("_p.*")
 
 
 def label_correlations(df: DataFrame, columns: list[str], label: str) -> DataFrame:
