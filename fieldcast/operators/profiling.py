@@ -81,23 +81,31 @@ def pearson(a: str, b: str):
     return F.when((n >= 2) & (sxx > 0) & (syy > 0), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
 
+def _pair_stats(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """``(column_a, column_b, corr)`` per listed pair, as rows of one grouped aggregation."""
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
+                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y")) for a, b in pairs])).alias("_p"))
+    g = stacked.select("_p.*").groupBy("column_a", "column_b").agg(
+        F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
+        F.regr_count("y", "x").alias("n"))
+    r = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
+    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    return g.select("column_a", "column_b", F.when(ok, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))).alias("corr"))
+
+
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """All ordered pairs ``(column_a, column_b, corr)``; each unordered pair is aggregated once."""
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    wide = df.agg(*[pearson(a, b).alias(f"c{i}") for i, (a, b) in enumerate(pairs)])
-    cells = []
-    for i, (a, b) in enumerate(pairs):
-        cells.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.col(f"c{i}").alias("corr")))
-        if a != b:
-            cells.append(F.struct(F.lit(b).alias("column_a"), F.lit(a).alias("column_b"), F.col(f"c{i}").alias("corr")))
-    return wide.select(F.explode(F.array(*cells)).alias("_p")).select("_p.*")
+    half = _pair_stats(df, pairs)
+    mirrored = half.where(F.col("column_a") != F.col("column_b")).select(
+        F.col("column_b").alias("column_a"), F.col("column_a").alias("column_b"), "corr")
+    return half.unionByName(mirrored)
 
 
 def label_correlations(df: DataFrame, columns: list[str], label: str) -> DataFrame:
     """Correlation of each column with the label, ranked, with strength and direction words."""
-    wide = df.agg(*[pearson(c, label).alias(f"c{i}") for i, c in enumerate(columns)])
-    long = wide.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").alias("corr"))
-                                           for i, c in enumerate(columns)])).alias("_p")).select("_p.*")
+    long = _pair_stats(df, [(c, label) for c in columns]).select(F.col("column_a").alias("column_name"), "corr")
     a = F.abs(F.col("corr"))
     strength = F.when(F.col("corr").isNull(), None).when(a > 0.3, "strong").when(a > 0.1, "moderate").otherwise("weak")
     direction = F.when(F.col("corr").isNull(), None).when(F.col("corr") > 0, "positive").otherwise("negative")
