@@ -57,3 +57,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Reliable checkpoint that cuts lineage and freezes partitioning (survives executor loss)."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new run folder and read it back.
+
+    Cuts lineage like a checkpoint, but later readers still prune columns and push
+    filters into the scan, so a table read by many jobs is computed only once.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
