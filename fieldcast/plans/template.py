@@ -16,8 +16,8 @@ def template_problems(template: DataFrame, rows: DataFrame, id_col: str = "ID")
     """``(ID, problem, count)``: row IDs missing from the template, extra template IDs, duplicates."""
     t_ids = template.select(id_col)
     r_ids = rows.select(id_col)
-    missing = r_ids.join(t_ids, id_col, "left_anti").select(id_col, F.lit("missing").alias("problem"), F.lit(1).cast("long").alias("count"))
-    extra = t_ids.join(r_ids, id_col, "left_anti").select(id_col, F.lit("extra").alias("problem"), F.lit(1).cast("long").alias("count"))
+    missing = r_ids.join(t_ids, id_col, "left_anti").dropDuplicates([id_col]).select(id_col, F.lit("missing").alias("problem"), F.lit(1).cast("long").alias("count"))
+    extra = t_ids.join(r_ids, id_col, "left_anti").dropDuplicates([id_col]).select(id_col, F.lit("extra").alias("problem"), F.lit(1).cast("long").alias("count"))
     dup = (t_ids.groupBy(id_col).agg(F.count(F.lit(1)).alias("count")).where(F.col("count") > 1)
            .select(id_col, F.lit("duplicate").alias("problem"), "count"))
     return missing.unionByName(extra).unionByName(dup)
