@@ -3,8 +3,9 @@
 ``prefix_sums`` range-partitions the rows on the ordering (Spark samples the composite
 key, so one hot value is split by the later keys), freezes the ranges with a reliable
 checkpoint, takes running sums inside each range and adds the totals of all earlier
-ranges.  The per-range totals table has at most one row per range and group, so the
-offsets stay small whatever the data size.  Row numbers, average ranks, stratified
+ranges.  Only groups that span several ranges need such offsets, and there are fewer
+of them than ranges, so the broadcast offsets stay small whatever the data size or the
+number of groups.  Row numbers, average ranks, stratified
 splits and folds and exact medians are built on it.
 """
 
@@ -39,12 +40,19 @@ def prefix_sums(df: DataFrame, order: list, values: dict[str, Column], partition
     ranged = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
     inside = Window.partitionBy(*parts, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = ranged.groupBy(*parts, "_range").agg(*[F.sum(f"_pv_{k}").alias(f"_pt_{k}") for k in values])
+    if parts:
+        # In group-major range order only the first and last group of a range can continue
+        # in another range: fewer groups than ranges span several, and only their totals
+        # are kept, so the broadcast offsets stay bounded by the number of ranges.
+        spans = (totals.groupBy(*parts).agg(F.count(F.lit(1)).alias("_spans"))
+                 .where(F.col("_spans") > 1).drop("_spans"))
+        totals = join_null_safe(totals, F.broadcast(spans), parts, "inner")
     earlier = Window.partitionBy(*parts).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*parts, "_range", *[F.coalesce(F.sum(f"_pt_{k}").over(earlier), F.lit(0)).alias(f"_po_{k}")
                                                  for k in values])
     running = ranged.withColumns({f"_pr_{k}": F.sum(f"_pv_{k}").over(inside) for k in values})
-    out = join_null_safe(running, F.broadcast(offsets), parts + ["_range"], "inner")
-    out = out.withColumns({k: F.col(f"_pr_{k}") + F.col(f"_po_{k}") for k in values})
+    out = join_null_safe(running, F.broadcast(offsets), parts + ["_range"], "left")
+    out = out.withColumns({k: F.col(f"_pr_{k}") + F.coalesce(F.col(f"_po_{k}"), F.lit(0)) for k in values})
     return out.drop("_range", *[f"_p{x}_{k}" for x in "vrot" for k in values])
 
 

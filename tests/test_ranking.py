@@ -59,3 +59,19 @@ def test_metric_example(spark):
 def test_exact_median_even_count(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,)], "x double")
     assert ranking.exact_medians(df, ["x"]).collect()[0]["median"] == 2.5
+
+
+def test_grouped_running_sums_with_a_hot_group_and_many_groups(spark):
+    rnd = random.Random(5)
+    # Made-up events: group "hot" holds a third of the rows, the rest spread over many
+    # small groups and a null group; several ranges must split the hot group.
+    data = []
+    for i in range(900):
+        g = "hot" if i % 3 == 0 else (None if i % 50 == 1 else f"g{rnd.randint(0, 120)}")
+        data.append((g, rnd.randint(0, 30), f"e{i:04d}", rnd.randint(0, 4)))
+    df = spark.createDataFrame(data, "g string, day int, ID string, v int")
+    got = {r["ID"]: (r["n"], r["total"]) for r in
+           ranking.prefix_sums(df, ["day", "ID"], {"n": F.lit(1), "total": F.col("v")}, ["g"], num_ranges=9).collect()}
+    for g, day, i, _ in data:
+        before = [(d2, i2, v2) for g2, d2, i2, v2 in data if g2 == g and (d2, i2) <= (day, i)]
+        assert got[i] == (len(before), sum(v for _, _, v in before)), (g, day, i)
