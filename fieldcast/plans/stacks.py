@@ -15,6 +15,7 @@ says otherwise (``None`` runs the full presets of 1,200-2,000 trees).
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -55,13 +56,17 @@ def _horizon_rows(assembled: DataFrame, horizon: str, folds: int, seed: int) ->
     return stratified_folds(rows, "ID", [label], folds, seed)
 
 
+def _per_horizon(fn) -> dict:
+    """``{h: fn(h)}`` with the independent horizons run concurrently (fits are seeded, so results do not change)."""
+    with ThreadPoolExecutor(max_workers=len(HORIZONS)) as pool:
+        return dict(zip(HORIZONS, pool.map(fn, HORIZONS)))
+
+
 def _oof_all(assembled: DataFrame, max_trees, folds: int, seed: int) -> dict[str, DataFrame]:
-    out = {}
-    for h in HORIZONS:
-        label = label_column(h)
+    def one(h: str) -> DataFrame:
         data = _horizon_rows(assembled, h, folds, seed)
-        out[h] = checkpoint(learners.out_of_fold(data, label, learners.presets(max_trees), folds))
-    return out
+        return checkpoint(learners.out_of_fold(data, label_column(h), learners.presets(max_trees), folds))
+    return _per_horizon(one)
 
 
 def boosted_oof_scores(spark: SparkSession, data_dir: str, max_trees: int | None = DEFAULT_MAX_TREES,
@@ -111,8 +116,11 @@ def _refit_scores(assembled: DataFrame, h: str, max_trees) -> DataFrame:
     train = assembled.where((F.col("split") == "train") & F.col(label).isNotNull())
     test = assembled.where(F.col("split") == "test").select("ID", "features")
     ratio = learners.ratio_weight(train, label)
-    for i, p in enumerate(learners.presets(max_trees)):
-        test = learners.positive_probability(learners.fit_boosted(train, label, p, ratio), test, f"p{i}")
+    chosen = learners.presets(max_trees)
+    with ThreadPoolExecutor(max_workers=len(chosen)) as pool:
+        models = list(pool.map(lambda p: learners.fit_boosted(train, label, p, ratio), chosen))
+    for i, model in enumerate(models):
+        test = learners.positive_probability(model, test, f"p{i}")
     return checkpoint(test.drop("features"))
 
 
@@ -130,8 +138,8 @@ def rank_blend(scores: DataFrame, n_learners: int = 5, id_col: str = "ID") -> Da
 def learner_rank_blend(spark: SparkSession, data_dir: str, max_trees: int | None = DEFAULT_MAX_TREES) -> DataFrame:
     """Rank blend of the five refitted learners over the test rows, per horizon."""
     assembled, _ = _features(spark, data_dir, "base")
-    parts = [rank_blend(_refit_scores(assembled, h, max_trees)).select("ID", F.lit(h).alias("horizon"), "blend")
-             for h in HORIZONS]
+    refits = _per_horizon(lambda h: _refit_scores(assembled, h, max_trees))
+    parts = [rank_blend(refits[h]).select("ID", F.lit(h).alias("horizon"), "blend") for h in HORIZONS]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
@@ -142,8 +150,7 @@ def predict(spark: SparkSession, data_dir: str, recipe: str, calibrator: str, ma
     require_columns(template.columns)
     require_no_problems(template_problems(template, read_table(spark, data_dir, "test_attendance")))
     assembled, _ = _features(spark, data_dir, recipe)
-    preds = template.select("ID")
-    for h in HORIZONS:
+    def one(h: str) -> DataFrame:
         label = label_column(h)
         data = _horizon_rows(assembled, h, folds, seed)
         oof = checkpoint(learners.out_of_fold(data, label, learners.presets(max_trees), folds))
@@ -161,7 +168,11 @@ def predict(spark: SparkSession, data_dir: str, recipe: str, calibrator: str, ma
         blend = rank_blend(test)
         h_scores = test.select("ID", clip(F.col("_cal"), EPS, 1 - EPS).alias(f"Target_{h}_LogLoss")).join(
             blend.select("ID", F.col("blend").alias(f"Target_{h}_AUC")), "ID")
-        preds = preds.join(checkpoint(h_scores), "ID", "left")
+        return checkpoint(h_scores)
+
+    preds = template.select("ID")
+    for h, h_scores in _per_horizon(one).items():
+        preds = preds.join(h_scores, "ID", "left")
     out = preds.select(*TEMPLATE_COLUMNS)
     require_columns(out.columns)
     path = out_path or run_folder(spark, f"{recipe}-predictions")
