@@ -16,6 +16,7 @@ from ..functions.dates import calendar_parts, parse_day_strict
 from ..functions.lists import raw_item_count
 from ..operators import encoding, profiling
 from ..operators.ranking import average_rank, exact_medians, fill_with_medians, stratified_holdout
+from ..session import checkpoint
 from ..sources.tables import SUMMARY_CATEGORIES, SUMMARY_COUNTERS, read_table
 
 LABEL = "adopted_within_07_days"
@@ -164,8 +165,11 @@ PROFILE_COLUMNS = ["trainer_avg_trainings", "trainer_std_trainings", "trainer_ad
 
 def trainer_profile_features(train: DataFrame, test: DataFrame) -> DataFrame:
     """Trainer profile joined back to every record of both tables (``split`` tagged)."""
-    both = _median_fill_per_table(encoding.fill_constants(_both(train, test), {"trainer": "Unknown"}),
-                                  ["num_total_trainings"])
+    both = _median_fill_per_table(encoding.fill_constants(_both(train, test).select("ID", "split", "trainer",
+                                                                                 "num_total_trainings", LABEL),
+                                                          {"trainer": "Unknown"}), ["num_total_trainings"])
+    # The filled records feed both the profile and the join back; freeze them once.
+    both = checkpoint(both)
     fitted = both.where(F.col("split") == "train")
     prof = fitted.groupBy("trainer").agg(
         F.round(F.avg("num_total_trainings"), 3).alias("trainer_avg_trainings"),
