@@ -6,7 +6,6 @@ drawn or collected.
 
 from __future__ import annotations
 
-from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
