@@ -1,13 +1,13 @@
-"""Monitoring reports over the labelled history: farmer adoption trajectories and trainer load.
+"""Monitoring reports over the labelled history: adoption trajectories, trainer load and returns.
 
-Copies of one history attendance (rows equal in ``ID``) count once here, since both
+Copies of one history attendance (rows equal in ``ID``) count once here, since these
 reports describe what happened rather than feed a point-in-time feature.  Rows whose
 day text does not parse are left out: they cannot be placed in time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import HORIZONS, label_column
@@ -67,3 +67,34 @@ def session_load(history: DataFrame) -> DataFrame:
 def trainer_session_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions, distinct farmers and adoption per trainer and month, for planning trainer assignments."""
     return session_load(_dated_history(spark, data_dir))
+
+
+RETURN_WINDOWS = (30, 90, 120)
+"""Days after a farmer's first attendance within which a return is counted."""
+
+
+def return_cohorts(history: DataFrame, windows=RETURN_WINDOWS) -> DataFrame:
+    """Per month of farmers' first dated attendance: farmers, and how many came back within each window.
+
+    A return is an attendance on a later day than the first.  Farmers with an unknown
+    name are left out.  Each farmer is reduced to distinct days first, and only the two
+    earliest days are kept per farmer (Spark applies that limit before the shuffle), so a
+    farmer with very many rows is a handful of small rows.  Farmers whose first day lies
+    close to the end of the data have had less time to return.
+    """
+    days = history.where(F.col("farmer_name").isNotNull()).select("farmer_name", "day").distinct()
+    earliest = Window.partitionBy("farmer_name").orderBy("day")
+    two = days.withColumn("_rn", F.row_number().over(earliest)).where(F.col("_rn") <= 2)
+    per_farmer = two.groupBy("farmer_name").agg(F.min(F.when(F.col("_rn") == 1, F.col("day"))).alias("_first"),
+                                                F.min(F.when(F.col("_rn") == 2, F.col("day"))).alias("_second"))
+    gap = F.datediff("_second", "_first")
+    aggs = [F.count(F.lit(1)).alias("farmers")]
+    aggs += [F.count_if(gap <= w).alias(f"returned_{w}") for w in windows]
+    out = per_farmer.groupBy(F.trunc("_first", "month").alias("cohort_month")).agg(*aggs)
+    return out.select("cohort_month", "farmers", *[f"returned_{w}" for w in windows],
+                      *[(F.col(f"returned_{w}") / F.col("farmers")).alias(f"return_rate_{w}") for w in windows])
+
+
+def repeat_attendance_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of farmers attending again within 30, 90 and 120 days, per month of their first attendance."""
+    return return_cohorts(_dated_history(spark, data_dir))
