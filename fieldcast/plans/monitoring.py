@@ -1,4 +1,4 @@
-"""Monitoring reports over the labelled history: adoption trajectories, trainer load and returns.
+"""Monitoring reports over the labelled history: adoption trajectories, trainer and county load, returns.
 
 Copies of one history attendance (rows equal in ``ID``) count once here, since these
 reports describe what happened rather than feed a point-in-time feature.  Rows whose
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import HORIZONS, label_column
+from ..functions.categories import normalize_county
 from ..operators.ranking import prefix_sums
 from .inputs import attendance
 
@@ -69,6 +70,25 @@ def trainer_session_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_load(_dated_history(spark, data_dir))
 
 
+def county_load(history: DataFrame) -> DataFrame:
+    """Per normalised county and calendar month: attendances, distinct farmers and adoption rates.
+
+    County text is trimmed and capitalised so that spellings of one county meet; an
+    unknown county is its own group.  Adoption rates are means of the non-null labels.
+    """
+    rows = history.select(normalize_county(F.col("county")).alias("county"), F.trunc("day", "month").alias("month"),
+                          "farmer_name", *[label_column(h) for h in HORIZONS])
+    return rows.groupBy("county", "month").agg(
+        F.count(F.lit(1)).alias("attendances"),
+        F.countDistinct("farmer_name").alias("farmers"),
+        *[F.avg(label_column(h)).alias(f"adoption_rate_{h}") for h in HORIZONS])
+
+
+def county_monthly_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attendances, distinct farmers and adoption per county and month, for regional monitoring."""
+    return county_load(_dated_history(spark, data_dir))
+
+
 RETURN_WINDOWS = (30, 90, 120)
 """Days after a farmer's first attendance within which a return is counted."""
 

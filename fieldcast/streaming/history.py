@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import LABELS
+from ..functions.categories import normalize_county
 from ..functions.dates import parse_day
 from ..sources.tables import PRIOR_SCHEMA
 
@@ -86,12 +87,6 @@ def farmer_history_table(spark: SparkSession, sink: str) -> DataFrame:
 DAILY_KEYS = ["training_day", "county", "farmer_name"]
 
 
-def normalize_county(c) -> "F.Column":
-    """Trimmed county with its first letter upper-cased and the rest lower-cased."""
-    t = F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
-    return F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, 2, 1 << 30)))
-
-
 def start_daily_attendance(spark: SparkSession, source: str, sink: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
     """Per (day, county, farmer) attendance and adoption totals; the daily table rolls them up."""
