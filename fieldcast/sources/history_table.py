@@ -10,7 +10,6 @@ batch order and boundaries.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,14 +32,16 @@ class HistoryTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _versions(self) -> list[int]:
+    def _versions(self, complete_only: bool = True) -> list[int]:
         fs, p, jvm = _fs(self.spark, self.path)
         if not fs.exists(p):
             return []
         out = []
         for st in fs.listStatus(p):
             name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            if not (name.startswith("v=") and name[2:].isdigit()):
+                continue
+            if not complete_only or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
                 out.append(int(name[2:]))
         return sorted(out)
 
@@ -63,8 +64,10 @@ class HistoryTable:
         # A partial aggregate per ID: a hot ID with many copies never lands whole in one task.
         best = both.groupBy("ID").agg(F.max(F.struct("recorded_at", *rest)).alias("_r"))
         merged = best.select("ID", *[F.col(f"_r.{c}").alias(c) for c in ["recorded_at", *rest]]).select(*HISTORY_COLUMNS)
-        versions = self._versions()
+        # Number past every snapshot folder, finished or not: a folder left by a stopped
+        # merge is never current (no _SUCCESS) and is left as it is.
+        versions = self._versions(complete_only=False)
         nxt = (versions[-1] + 1) if versions else 0
         target = f"{self.path}/v={nxt}"
-        merged.write.mode("overwrite").parquet(target)
+        merged.write.mode("errorifexists").parquet(target)
         return self.spark.read.parquet(target)

@@ -63,3 +63,20 @@ def test_history_upsert_latest_wins(spark):
     t.merge(df.limit(1).where("adopted_within_07_days = 1"))
     out = t.merge(df).collect()
     assert len(out) == 1 and out[0]["adopted_within_07_days"] == 1
+
+
+def test_history_upsert_skips_and_keeps_an_unfinished_snapshot(spark):
+    # A made-up leftover of a stopped merge: a snapshot folder without Spark's _SUCCESS marker.
+    root = tempfile.mkdtemp(prefix="hist-")
+    os.makedirs(os.path.join(root, "v=0"))
+    stray = os.path.join(root, "v=0", "part-unfinished.parquet")
+    open(stray, "w").close()
+    rows = [("ID_9", "g", "2024-03-04", 1, "2024-03-05 00:00:00")]
+    df = spark.createDataFrame(rows, "ID string, farmer_name string, training_day string, adopted_within_07_days int, r string")
+    df = df.select("ID", "farmer_name", "training_day", F.to_timestamp_ntz("r").alias("recorded_at"), "adopted_within_07_days",
+                   F.lit(None).cast("int").alias("adopted_within_90_days"), F.lit(None).cast("int").alias("adopted_within_120_days"))
+    t = HistoryTable(spark, root)
+    assert t.current() is None
+    assert [r["ID"] for r in t.merge(df).collect()] == ["ID_9"]
+    assert os.path.exists(stray) and os.path.exists(os.path.join(root, "v=1", "_SUCCESS"))
+    assert [r["ID"] for r in t.current().collect()] == ["ID_9"]
