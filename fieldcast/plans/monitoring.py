@@ -1,4 +1,4 @@
-"""Monitoring reports over the labelled history: adoption trajectories, trainer and county load, returns.
+"""Monitoring reports over the labelled history: adoption trajectories, trainer, county and topic load, returns.
 
 Copies of one history attendance (rows equal in ``ID``) count once here, since these
 reports describe what happened rather than feed a point-in-time feature.  Rows whose
@@ -118,3 +118,52 @@ def return_cohorts(history: DataFrame, windows=RETURN_WINDOWS) -> DataFrame:
 def repeat_attendance_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of farmers attending again within 30, 90 and 120 days, per month of their first attendance."""
     return return_cohorts(_dated_history(spark, data_dir))
+
+
+def topic_quarter_load(history: DataFrame) -> DataFrame:
+    """Per listed topic and calendar quarter: attendances, distinct farmers and adoption rates.
+
+    Every topic listed on an attendance shares it (a topic listed twice counts once);
+    attendances without topics are left out.  Farmers exclude unknown names and adoption
+    rates are means of the non-null labels.
+    """
+    listed = history.select(F.explode(F.array_distinct("topics")).alias("topic"),
+                            F.trunc("day", "quarter").alias("quarter"), "farmer_name",
+                            *[label_column(h) for h in HORIZONS])
+    return listed.groupBy("topic", "quarter").agg(
+        F.count(F.lit(1)).alias("attendances"),
+        F.countDistinct("farmer_name").alias("farmers"),
+        *[F.avg(label_column(h)).alias(f"adoption_rate_{h}") for h in HORIZONS])
+
+
+def topic_quarterly_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attendances, distinct farmers and adoption per training topic and quarter, to see which topics lead to adoption."""
+    return topic_quarter_load(_dated_history(spark, data_dir))
+
+
+def trainer_continuity(history: DataFrame) -> DataFrame:
+    """Per farmer group: sessions, distinct first trainers and the share led by the most frequent one.
+
+    A session is a distinct training day and first listed trainer; attendances without a
+    listed trainer are left out, and an unknown group is its own group.  The most
+    frequent trainer is the one leading most of the group's sessions, the alphabetically
+    first on ties.  Sessions are counted per group and trainer first, and the leader is
+    picked by a minimum over (minus sessions, name), so a group with a very large share
+    of the rows is combined map-side like any other aggregate.
+    """
+    led = history.select("group_name", F.get("trainers", 0).alias("trainer"), "day") \
+        .where(F.col("trainer").isNotNull()).distinct()
+    per_trainer = led.groupBy("group_name", "trainer").agg(F.count(F.lit(1)).alias("_sessions"))
+    per_group = per_trainer.groupBy("group_name").agg(
+        F.sum("_sessions").alias("sessions"),
+        F.count(F.lit(1)).alias("trainers"),
+        F.min(F.struct((-F.col("_sessions")).alias("neg"), F.col("trainer").alias("name"))).alias("_top"))
+    return per_group.select(
+        "group_name", "sessions", "trainers", F.col("_top.name").alias("top_trainer"),
+        (-F.col("_top.neg")).alias("top_trainer_sessions"),
+        ((-F.col("_top.neg")) / F.col("sessions")).alias("top_trainer_share"))
+
+
+def group_trainer_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trainers lead each farmer group's sessions, and the share taken by its main trainer."""
+    return trainer_continuity(_dated_history(spark, data_dir))
