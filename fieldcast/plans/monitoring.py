@@ -1,8 +1,8 @@
 """Monitoring reports over the labelled history: adoption trajectories, trainer, county and topic load, returns.
 
 Copies of one history attendance (rows equal in ``ID``) count once here, since these
-reports describe what happened rather than feed a point-in-time feature.  Rows whose
-day text does not parse are left out: they cannot be placed in time.
+reports describe what happened rather than feed a point-in-time feature.  Reports over
+time leave out rows whose day text does not parse: they cannot be placed in time.
 """
 
 from __future__ import annotations
@@ -16,9 +16,13 @@ from ..operators.ranking import prefix_sums
 from .inputs import attendance
 
 
-def _dated_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     prior, _, _ = attendance(spark, data_dir)
-    return prior.dropDuplicates(["ID"]).where(F.col("day").isNotNull())
+    return prior.dropDuplicates(["ID"])
+
+
+def _dated_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _history(spark, data_dir).where(F.col("day").isNotNull())
 
 
 def adoption_trajectory(history: DataFrame) -> DataFrame:
@@ -167,3 +171,35 @@ def trainer_continuity(history: DataFrame) -> DataFrame:
 def group_trainer_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many trainers lead each farmer group's sessions, and the share taken by its main trainer."""
     return trainer_continuity(_dated_history(spark, data_dir))
+
+
+def ward_gap(history: DataFrame) -> DataFrame:
+    """Per normalised county and ward: adoption rates per horizon next to the county's, and their difference.
+
+    An unknown county or ward is its own group.  Label sums and counts are aggregated
+    once per ward; the county totals are rolled up from those ward rows, so the raw rows
+    are shuffled once and the join is between two tables the size of the ward list.
+    """
+    labels = [label_column(h) for h in HORIZONS]
+    rows = history.select(normalize_county(F.col("county")).alias("county"), "ward", *labels)
+    sums = []
+    for h, lab in zip(HORIZONS, labels):
+        sums += [F.sum(lab).alias(f"_s{h}"), F.count(lab).alias(f"_n{h}")]
+    wards = rows.groupBy("county", "ward").agg(F.count(F.lit(1)).alias("attendances"), *sums)
+    counties = wards.groupBy("county").agg(
+        F.sum("attendances").alias("county_attendances"),
+        *[F.sum(f"_{k}{h}").alias(f"_c{k}{h}") for h in HORIZONS for k in ("s", "n")])
+    joined = wards.join(counties.withColumnRenamed("county", "_county"),
+                        wards["county"].eqNullSafe(F.col("_county")))
+    cols = [F.col("county"), F.col("ward"), F.col("attendances"), F.col("county_attendances")]
+    for h in HORIZONS:
+        ward_rate = F.try_divide(F.col(f"_s{h}").cast("double"), F.col(f"_n{h}"))
+        county_rate = F.try_divide(F.col(f"_cs{h}").cast("double"), F.col(f"_cn{h}"))
+        cols += [ward_rate.alias(f"ward_rate_{h}"), county_rate.alias(f"county_rate_{h}"),
+                 (ward_rate - county_rate).alias(f"rate_gap_{h}")]
+    return joined.select(*cols)
+
+
+def ward_adoption_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each ward's adoption rates lie above or below its county's, for spotting wards that lag."""
+    return ward_gap(_history(spark, data_dir))

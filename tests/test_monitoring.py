@@ -1,4 +1,4 @@
-"""Group trainer continuity and topic-quarter load against brute force on made-up rows."""
+"""Group trainer continuity, topic-quarter load and ward gaps against brute force on made-up rows."""
 
 import datetime as dt
 import random
@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import types as T
 
-from fieldcast.plans.monitoring import topic_quarter_load, trainer_continuity
+from fieldcast.plans.monitoring import topic_quarter_load, trainer_continuity, ward_gap
 
 SCHEMA = T.StructType([
     T.StructField("group_name", T.StringType()),
@@ -74,3 +74,39 @@ def test_topic_quarter_load_matches_brute_force(spark):
         assert (r["adoption_rate_07"] is None) == (expected is None)
         if expected is not None:
             assert abs(r["adoption_rate_07"] - expected) < 1e-12
+
+
+def test_ward_gap_matches_brute_force(spark):
+    # Made-up rows: county "Hot" holds about a third of them; spellings of one county,
+    # unknown counties, wards and labels appear too.
+    rng = random.Random(11)
+    rows = []
+    for i in range(500):
+        county = "Hot" if i % 3 == 0 else rng.choice([" kisumu", "Kisumu", "NAKURU", None])
+        rows.append((county, rng.choice(["w1", "w2", None]), *([rng.choice([0, 1, None])] * 3)))
+    schema = T.StructType([T.StructField("county", T.StringType()), T.StructField("ward", T.StringType())]
+                          + SCHEMA.fields[5:])
+    got = {(r["county"], r["ward"]): r for r in ward_gap(spark.createDataFrame(rows, schema)).collect()}
+
+    def norm(c):
+        return None if c is None else c.strip()[:1].upper() + c.strip()[1:].lower()
+
+    def rate(items):
+        labels = [y for y in items if y is not None]
+        return sum(labels) / len(labels) if labels else None
+
+    wards, counties = defaultdict(list), defaultdict(list)
+    for county, ward, y, *_ in rows:
+        wards[(norm(county), ward)].append(y)
+        counties[norm(county)].append(y)
+    assert set(got) == set(wards)
+    for (county, ward), items in wards.items():
+        r = got[(county, ward)]
+        assert (r["attendances"], r["county_attendances"]) == (len(items), len(counties[county]))
+        w, c = rate(items), rate(counties[county])
+        assert r["ward_rate_07"] == w or abs(r["ward_rate_07"] - w) < 1e-12
+        assert abs(r["county_rate_07"] - c) < 1e-12
+        if w is None:
+            assert r["rate_gap_07"] is None
+        else:
+            assert abs(r["rate_gap_07"] - (w - c)) < 1e-12
