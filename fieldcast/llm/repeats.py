@@ -39,7 +39,7 @@ class Passages:
     ``symbols`` turns bytes and row offsets into (a value per symbol, row offsets in
     symbols); ``split`` cuts one text into symbols that can be sliced and joined by
     ``glue``.  ``settle`` gets a shard's stretches and returns for each the repeated
-    windows as (row, first window, number of windows).  With ``earlier`` a passage only
+    windows as (row, first window, number of windows).  A window may hold 1,023 grams.  With ``earlier`` a passage only
     repeats another one in a document of smaller id.
     """
 
@@ -98,41 +98,45 @@ def stretches(values: np.ndarray, bounds: np.ndarray, window: int, gram: int) ->
     return anchor[first], row[first], first - bounds[row[first]], np.flatnonzero(ends) + 1 - first
 
 
+def _several(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which keys occur several times, and the first of each such."""
+    order = np.argsort(key, kind="stable")
+    same = key[order][1:] == key[order][:-1]
+    before, after = np.concatenate([[False], same])[: len(key)], np.concatenate([same, [False]])[: len(key)]
+    several = np.empty(len(key), dtype=bool)
+    several[order] = before | after
+    return several, order[after & ~before]
+
+
 def _named(what: Passages):
+    """Name every stretch by (key, doc_id, place); place packs its first window, its length and its state."""
+
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, found = batch.column("doc_id").to_numpy(zero_copy_only=False), []
             for first, data, offsets in slices(batch.column("text")):
                 anchor, row, at, n = stretches(*what.symbols(data, offsets), what.window, what.gram)
-                found.append((anchor.view(np.int64), ids[first + row], at.astype(np.int32), n.astype(np.int32)))
+                found.append((anchor.view(np.int64), ids[first + row], at << 12 | n << 2))
             if not found:
                 continue
-            key, doc, at, n = (np.concatenate(x) for x in zip(*found, strict=True))
-            order = np.argsort(key, kind="stable")
-            key, doc, at, n = key[order], doc[order], at[order], n[order]
-            same = key[1:] == key[:-1]
-            before, after = np.concatenate([[False], same])[: len(key)], np.concatenate([same, [False]])[: len(key)]
-            state = np.where(before | after, KNOWN, ALONE).astype(np.int8)
-            deputies = np.flatnonzero(after & ~before)
-            columns = [np.concatenate([x, x[deputies]]) for x in (key, doc, at, n)]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(np.concatenate([state, np.full(len(deputies), DEPUTY, np.int8)]))], ["key", "doc_id", "at", "n", "state"])
+            key, doc, place = (np.concatenate(x) for x in zip(*found, strict=True))
+            several, deputies = _several(key)
+            state = np.concatenate([np.where(several, KNOWN, ALONE), np.full(len(deputies), DEPUTY)])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([x, x[deputies]]) | y) for x, y in ((key, 0), (doc, 0), (place, state))], ["key", "doc_id", "place"])
 
     return name
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The stretches whose anchor occurs elsewhere too."""
     held = list(batches)
     if not held:
         return
     table = pa.Table.from_batches(held)
-    key, state = table["key"].to_numpy(), table["state"].to_numpy()
-    order = np.argsort(key, kind="stable")
-    same = key[order][1:] == key[order][:-1]
-    meets = np.zeros(len(key), dtype=bool)
-    meets[order[1:]] |= same
-    meets[order[:-1]] |= same
-    keep = (state == KNOWN) | ((state == ALONE) & meets)
-    yield from table.filter(pa.array(keep)).select(["key", "doc_id", "at", "n"]).combine_chunks().to_batches(50_000)
+    key, place = table["key"].to_numpy(), table["place"].to_numpy()
+    keep = (place & 3 == KNOWN) | ((place & 3 == ALONE) & _several(key)[0])
+    out = pa.table({"key": key[keep], "doc_id": table["doc_id"].to_numpy()[keep], "at": (place[keep] >> 12).astype(np.int32), "n": (place[keep] >> 2 & 1023).astype(np.int32)})
+    yield from out.to_batches(50_000)
 
 
 def _fetched(what: Passages):
@@ -212,12 +216,13 @@ def repeated_windows(rows: DataFrame, what: Passages) -> DataFrame:
     """(doc_id, at, n): runs of windows, by their first symbol, that repeat; ``rows`` holds unique doc_id and text."""
     spark = rows.sparkSession
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    apart = F.when(F.col("state") == KNOWN, F.xxhash64("doc_id", "at")).otherwise(F.col("key"))
-    named = rows.mapInArrow(_named(what), "key long, doc_id long, at int, n int, state byte")
-    shared = named.repartition(parts, apart).mapInArrow(_shared, "key long, doc_id long, at int, n int")
+    # Rows already known to repeat need not meet; they spread evenly.
+    apart = lambda state: F.when(state == KNOWN, F.xxhash64("doc_id")).otherwise(F.col("key"))
+    named = rows.mapInArrow(_named(what), "key long, doc_id long, place long")
+    shared = named.repartition(parts, apart(F.col("place").bitwiseAND(F.lit(3)))).mapInArrow(_shared, "key long, doc_id long, at int, n int")
     listed = shared.groupBy("doc_id").agg(F.collect_list(F.struct("key", "at", "n")).alias("stretches"))
     fetched = rows.join(listed, "doc_id").select("doc_id", "text", "stretches").mapInArrow(_fetched(what), "key long, doc_id long, at int, n int, state byte, body binary")
-    return fetched.repartition(parts, apart).mapInArrow(_settled(what), "doc_id long, at int, n int")
+    return fetched.repartition(parts, apart(F.col("state"))).mapInArrow(_settled(what), "doc_id long, at int, n int")
 
 
 def _kept(what: Passages):
