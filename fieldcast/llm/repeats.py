@@ -135,7 +135,7 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table = pa.Table.from_batches(held)
     key, place = table["key"].to_numpy(), table["place"].to_numpy()
     keep = (place & 3 == KNOWN) | ((place & 3 == ALONE) & _several(key)[0])
-    out = pa.table({"key": key[keep], "doc_id": table["doc_id"].to_numpy()[keep], "at": (place[keep] >> 12).astype(np.int32), "n": (place[keep] >> 2 & 1023).astype(np.int32)})
+    out = pa.table({"doc_id": table["doc_id"].to_numpy()[keep], "at": (place[keep] >> 12).astype(np.int32)})
     yield from out.to_batches(50_000)
 
 
@@ -144,10 +144,19 @@ def _fetched(what: Passages):
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column("stretches")
-            flat = lists.flatten()
-            keys, ats, ns = (flat.field(k).to_pylist() for k in range(3))
-            sizes = lists.value_lengths().to_pylist()
+            if not batch.num_rows:
+                continue
+            # Only places travelled with the text; anchors are found again, which costs less than moving them.
+            lists = batch.column("places")
+            wanted = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()) << 32 | lists.flatten().to_numpy()
+            found = []
+            for first, data, offsets in slices(batch.column("text")):
+                anchor, row, at, n = stretches(*what.symbols(data, offsets), what.window, what.gram)
+                keep = np.isin((first + row.astype(np.int64)) << 32 | at, wanted)
+                found.append((anchor[keep].view(np.int64), first + row[keep], at[keep], n[keep]))
+            keys, of, ats, ns = (np.concatenate(x) for x in zip(*found, strict=True))
+            sizes = np.bincount(of, minlength=len(lists)).tolist()
+            keys, ats, ns = keys.tolist(), ats.tolist(), ns.tolist()
             seen: dict[tuple[int, bytes], int] = {}
             rows: list[list] = []
             k = 0
@@ -204,8 +213,11 @@ def _settled(what: Passages):
 
 
 def one_per_id(documents: DataFrame) -> DataFrame:
-    """(doc_id, text) with rows of one doc_id reduced to the one of smallest text; a null text counts as empty."""
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    """(doc_id, text) with rows of one doc_id reduced to the one of smallest text.
+
+    A null text counts as empty; a row without doc_id is left out.
+    """
+    rows = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     # Only ids are read here; texts are grouped where an id comes twice at all.
     if documents.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").isEmpty():
         return rows
@@ -219,9 +231,9 @@ def repeated_windows(rows: DataFrame, what: Passages) -> DataFrame:
     # Rows already known to repeat need not meet; they spread evenly.
     apart = lambda state: F.when(state == KNOWN, F.xxhash64("doc_id")).otherwise(F.col("key"))
     named = rows.mapInArrow(_named(what), "key long, doc_id long, place long")
-    shared = named.repartition(parts, apart(F.col("place").bitwiseAND(F.lit(3)))).mapInArrow(_shared, "key long, doc_id long, at int, n int")
-    listed = shared.groupBy("doc_id").agg(F.collect_list(F.struct("key", "at", "n")).alias("stretches"))
-    fetched = rows.join(listed, "doc_id").select("doc_id", "text", "stretches").mapInArrow(_fetched(what), "key long, doc_id long, at int, n int, state byte, body binary")
+    shared = named.repartition(parts, apart(F.col("place").bitwiseAND(F.lit(3)))).mapInArrow(_shared, "doc_id long, at int")
+    listed = shared.groupBy("doc_id").agg(F.collect_list("at").alias("places"))
+    fetched = rows.join(listed, "doc_id").select("doc_id", "text", "places").mapInArrow(_fetched(what), "key long, doc_id long, at int, n int, state byte, body binary")
     return fetched.repartition(parts, apart(F.col("state"))).mapInArrow(_settled(what), "doc_id long, at int, n int")
 
 
