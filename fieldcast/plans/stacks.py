@@ -29,11 +29,12 @@ from ..operators.ranking import average_rank, stratified_folds
 from ..session import checkpoint, run_folder
 from ..sources.tables import TEMPLATE_COLUMNS, TEMPLATE_SCHEMA, read_table, write_csv
 from . import recipes
-from .template import require_columns, require_no_problems, template_problems
+from .template import require_columns, require_no_problems, template_columns, template_problems
 
 log = logging.getLogger(__name__)
 
-DEFAULT_MAX_TREES = 4
+#: None fits every learner with its full number of trees.
+DEFAULT_MAX_TREES = None
 FOLDS = 7
 SEED = 42
 EPS = 1e-6
@@ -146,8 +147,9 @@ def learner_rank_blend(spark: SparkSession, data_dir: str, max_trees: int | None
 def predict(spark: SparkSession, data_dir: str, recipe: str, calibrator: str, max_trees: int | None = DEFAULT_MAX_TREES,
             folds: int = FOLDS, seed: int = SEED, out_path: str | None = None) -> DataFrame:
     """Full stack for one recipe; writes the predictions as headered CSV and returns them."""
+    expected = template_columns(spark, data_dir)
+    require_columns(expected)
     template = read_table(spark, data_dir, "submission_template")
-    require_columns(template.columns)
     require_no_problems(template_problems(template, read_table(spark, data_dir, "test_attendance")))
     assembled, _ = _features(spark, data_dir, recipe)
     def one(h: str) -> DataFrame:
@@ -174,7 +176,7 @@ def predict(spark: SparkSession, data_dir: str, recipe: str, calibrator: str, ma
     for h, h_scores in _per_horizon(one).items():
         preds = preds.join(h_scores, "ID", "left")
     out = preds.select(*TEMPLATE_COLUMNS)
-    require_columns(out.columns)
+    require_columns(out.columns, expected)
     path = out_path or run_folder(spark, f"{recipe}-predictions")
     write_csv(out, path)
     return spark.read.option("header", True).schema(TEMPLATE_SCHEMA).csv(path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.tables import TEMPLATE_COLUMNS, read_table
+from ..sources.tables import TEMPLATE_COLUMNS, read_table, table_path
 
 
 class TemplateMismatch(ValueError):
@@ -29,6 +29,11 @@ def require_columns(columns: list[str], expected: list[str] = TEMPLATE_COLUMNS)
         raise TemplateMismatch(f"columns {list(columns)} differ from the template's {list(expected)}")
 
 
+def template_columns(spark: SparkSession, data_dir: str) -> list[str]:
+    """The template's own columns in file order, read without imposing a schema."""
+    return spark.read.parquet(table_path(data_dir, "submission_template")).columns
+
+
 def require_no_problems(problems: DataFrame, shown: int = 20) -> None:
     """Raise with a sample of the problems when there is any."""
     sample = problems.limit(shown).collect()
@@ -38,8 +43,8 @@ def require_no_problems(problems: DataFrame, shown: int = 20) -> None:
 
 def prediction_template_check(spark: SparkSession, data_dir: str, fail: bool = True) -> DataFrame:
     """Problems between the submission template and the test rows; fails the run when any exist."""
+    require_columns(template_columns(spark, data_dir))
     template = read_table(spark, data_dir, "submission_template")
-    require_columns(template.columns)
     problems = template_problems(template, read_table(spark, data_dir, "test_attendance"))
     if fail:
         require_no_problems(problems)

@@ -75,3 +75,10 @@ def test_grouped_running_sums_with_a_hot_group_and_many_groups(spark):
     for g, day, i, _ in data:
         before = [(d2, i2, v2) for g2, d2, i2, v2 in data if g2 == g and (d2, i2) <= (day, i)]
         assert got[i] == (len(before), sum(v for _, _, v in before)), (g, day, i)
+
+
+def test_auc_of_large_classes(spark):
+    from fieldcast.operators.metrics import roc_auc_and_ap
+
+    rows = spark.range(200_000).selectExpr("CAST(id % 2 AS INT) AS y", "CAST(id % 2 AS DOUBLE) AS p")
+    assert tuple(roc_auc_and_ap(rows, "y", "p").first()) == (1.0, 1.0)

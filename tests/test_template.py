@@ -2,7 +2,7 @@
 
 import pytest
 
-from fieldcast.plans.template import TemplateMismatch, require_columns, require_no_problems, template_problems
+from fieldcast.plans.template import TemplateMismatch, prediction_template_check, require_columns, require_no_problems, template_problems
 from fieldcast.sources.tables import TEMPLATE_COLUMNS
 
 
@@ -25,3 +25,11 @@ def test_column_order_is_checked():
     require_columns(TEMPLATE_COLUMNS)
     with pytest.raises(TemplateMismatch):
         require_columns([TEMPLATE_COLUMNS[0], *reversed(TEMPLATE_COLUMNS[1:])])
+
+
+@pytest.mark.parametrize("columns", [TEMPLATE_COLUMNS[:-1], [*TEMPLATE_COLUMNS, "more"], [TEMPLATE_COLUMNS[0], *reversed(TEMPLATE_COLUMNS[1:])]])
+def test_template_file_with_other_columns_fails(spark, tmp_path, columns):
+    row = spark.range(1).selectExpr(*["'A' AS ID" if c == "ID" else f"0.0D AS `{c}`" for c in columns])
+    row.write.parquet(str(tmp_path / "submission_template.parquet"))
+    with pytest.raises(TemplateMismatch):
+        prediction_template_check(spark, str(tmp_path))
