@@ -113,21 +113,22 @@ def decode(payloads: list[bytes], checkpoints: list[np.ndarray], sizes: np.ndarr
     return out[np.arange(STRIDE) < left[:, None]]
 
 
-def id_counts(ids: DataFrame) -> DataFrame:
-    """How often each token id occurs in all rows: (token, n)."""
+def id_counts(counts: DataFrame) -> DataFrame:
+    """How often each token id occurs, (token, n), from partial counts in ``ids``."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for k in range(0, batch.num_rows, 512):
-                found = np.bincount(np.frombuffer(b"".join(batch.column("ids").slice(k, 512).to_pylist()), dtype="<u4"))
-                if len(found) > len(total):
-                    total, found = found, total
-                total[: len(found)] += found
+            for part in batch.column("ids"):
+                found = np.frombuffer(part.as_py(), dtype="<i8").copy()
+                if len(found) < len(total):
+                    total, found = found, total.copy()
+                found[: len(total)] += total
+                total = found
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total[seen], pa.int64())], ["token", "n"])
 
-    return ids.select("ids").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    return counts.select("ids").mapInArrow(add, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
 def write_token_files(documents: DataFrame, path: str, end_id: int = 2, tokenizer: str | None = None) -> None:
@@ -140,9 +141,10 @@ def write_token_files(documents: DataFrame, path: str, end_id: int = 2, tokenize
     spark = documents.sparkSession
     held = f"{run_folder(spark, 'token-ids')}"
     token_ids(documents, end_id, tokenizer).write.option("compression", "zstd").parquet(held)
-    ids = spark.read.schema("doc_id long, ids binary").parquet(held)
+    written = spark.read.schema("doc_id long, ids binary, is_count boolean").parquet(held)
+    ids = written.where("NOT is_count").select("doc_id", "ids")
     # One row per vocabulary entry: bounded whatever the corpus holds.
-    found = id_counts(ids).toPandas()
+    found = id_counts(written.where("is_count")).toPandas()
     counts = np.zeros(int(found["token"].max()) + 1 if len(found) else 1, dtype=np.int64)
     counts[found["token"]] = found["n"]
     lengths = code_lengths(counts)

@@ -26,6 +26,8 @@ TRANSITIONS = 600_000
 #: Bytes of a text summarised by one state map.
 PIECE_BYTES = 1 << 20
 
+#: Marks that close a word and form a run of their own after letters.
+_MARKS = (b".", b",")
 _SPACES = b" \t\n\r\x0b\x0c"
 #: Byte-level vocabularies write printable Latin-1 bytes as themselves and number the others from 256 on.
 _UNPRINTED = [*range(33), *range(127, 161), 173]
@@ -60,20 +62,34 @@ class Transducer(dict):
             new = words
         rest = []
         for word in new:
-            text = word.decode()
-            mark = text[-1] if text[-1] in ".," else ""
-            core = text[:-1] if mark else text
-            if core.isalpha() and max(core) < "\u0100":
-                # One run of letters that needs no composing: only merges are left to do.
-                ids = [t.id for t in self.merge(core.lower().encode().decode("latin-1").translate(_BYTE_SIGNS))]
-                self[word] = self.emit(ids + [t.id for t in self.merge(mark)] if mark else ids)
-            else:
-                rest.append(word)
+            core = word[:-1] if word[-1:] in _MARKS and len(word) > 1 else word
+            low = core.lower()
+            if not core.isalpha():
+                # Latin letters beyond ASCII stay one run of letters and need no composing either.
+                text = core.decode()
+                if not text.isalpha() or max(text) >= "\u0100":
+                    rest.append(word)
+                    continue
+                low = text.lower().encode()
+            # Case and a closing mark change nothing else, so such words share their core's transition.
+            if low not in self:
+                self[low] = self._merged(low)
+            if core is not word:
+                mark = word[-1:]
+                if mark not in self:
+                    self[mark] = self._merged(mark)
+                self[word] = self[low] + self[mark]
+            elif word != low:
+                self[word] = self[low]
         for k in range(0, len(rest), 50_000):
             part = rest[k : k + 50_000]
             encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
             self.update((w, self.emit(e.ids)) for w, e in zip(part, encoded, strict=True))
 
+    def _merged(self, core: bytes):
+        signs = core.decode() if core.isascii() else core.decode("latin-1").translate(_BYTE_SIGNS)
+        return self.emit([t.id for t in self.merge(signs)])
+
 
 def _ids(ids: list[int]) -> bytes:
     return array("I", ids).tobytes()
@@ -157,19 +173,29 @@ def token_counts(documents: DataFrame, limit: int = 2048, tokenizer: str | None
 
 
 def token_ids(documents: DataFrame, end_id: int, tokenizer: str | None = None) -> DataFrame:
-    """(doc_id, ids) with each text's ids as little-endian unsigned 32-bit integers, closed by ``end_id``."""
+    """(doc_id, ids, is_count): each text's ids as little-endian unsigned 32-bit integers, closed by ``end_id``.
+
+    Rows with ``is_count`` instead hold how often each id, from 0 on, occurs in some of the
+    texts, as 64-bit integers, so that the corpus is counted while it is encoded.
+    """
     spec = tokenizer_text(tokenizer)
     end = np.array([end_id], dtype="<u4").tobytes()
+    names = ["doc_id", "ids", "is_count"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = transducer(spec, _ids)
+        total = np.zeros(1, dtype=np.int64)
         for batch in batches:
             for first, texts in text_slices(batch):
                 split = [t.split() for t in texts]
                 table.compile(set().union(*split))
                 known = table.__getitem__
                 ids = [b"".join(map(known, words)) + end for words in split]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(ids)), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+                found = np.bincount(np.frombuffer(b"".join(ids), dtype="<u4"), minlength=len(total))
+                found[: len(total)] += total
+                total = found
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(ids)), pa.array(ids, pa.binary()), pa.array([False] * len(ids))], names)
+        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.array([total.astype("<i8").tobytes()], pa.binary()), pa.array([True])], names)
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(encode, "doc_id long, ids binary")
+    return rows.mapInArrow(encode, "doc_id long, ids binary, is_count boolean")
