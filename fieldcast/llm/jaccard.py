@@ -26,7 +26,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import written_table
@@ -37,9 +37,9 @@ from .words import mix, slices, window_hashes, word_hashes
 SHINGLE = 5
 #: Shingles in a larger share of texts count as frequent; with 600 shingles a text there are 3 million of them at most.
 FREQUENT = 1 / 5000
-#: Ids up to this number are sent to every executor to pick texts; more are joined by a shuffle.
-BROADCAST_IDS = 4_000_000
-#: Members of one leader compared in one go.
+#: Rows of groups up to this number are sent to every executor to pick texts; more are joined by a shuffle.
+BROADCAST_IDS = 500_000
+#: Texts on either side of a group that are compared in one go.
 BLOCK = 400
 _RARE = np.uint64(1) << np.uint64(62)
 
@@ -99,10 +99,9 @@ def _frequent(seen: list[np.ndarray], n_docs: int, names: list[str]) -> pa.Recor
     return pa.RecordBatch.from_arrays([pa.nulls(n, pa.int64()), pa.array(shingle[many].view(np.int64)), pa.nulls(n, pa.int32()), pa.array(times[many].astype(np.int32))], names)
 
 
-def first_shingles(n: np.ndarray | Column, percent: int):
+def first_shingles(n: np.ndarray, percent: int) -> np.ndarray:
     """How many of a set's first shingles must hold one of any similar set's: n - ceil(percent * n / 100) + 1."""
-    least = (n * percent + 99) // 100 if isinstance(n, np.ndarray) else F.floor((n * percent + 99) / 100)
-    return n - least + 1
+    return n - (n * percent + 99) // 100 + 1
 
 
 def _posted(frequent: np.ndarray, percent: int):
@@ -124,9 +123,11 @@ def _posted(frequent: np.ndarray, percent: int):
                 row, hashes = row[order], hashes[order]
                 sizes = sizes * fresh
                 rank = np.arange(len(row)) - (np.cumsum(sizes) - sizes)[row]
-                last = first_shingles(sizes, percent)[row] - 1
-                keep = rank <= last
-                final = np.where(rank == last, 1, 0)[keep].astype(np.int8)
+                # Half of a set, as far as its shingles are not frequent, bounds its overlaps much closer than the least.
+                plain = np.bincount(row[hashes < _RARE], minlength=len(sizes))
+                posted = np.maximum(first_shingles(sizes, percent), np.minimum(sizes // 2, plain))[row]
+                keep = rank < posted
+                final = np.where(rank == posted - 1, posted, 0)[keep].astype(np.int32)
                 yield pa.RecordBatch.from_arrays([pa.array(hashes[keep].view(np.int64)), pa.array(name[row[keep]]), pa.array(final)], ["shingle", "name", "final"])
 
     return post
@@ -185,31 +186,27 @@ def _compared(percent: int):
         held = list(batches)
         if not held:
             return
-        table = pa.Table.from_batches(held).sort_by([("leader", "ascending"), ("block", "ascending"), ("is_leader", "descending")])
-        leaders, blocks, flags, ids = (table[c].to_pylist() for c in ("leader", "block", "is_leader", "doc_id"))
-        out: list[tuple[int, int]] = []
-        texts = table["text"].combine_chunks()
+        table = pa.Table.from_batches(held)
         sets: list[list[int]] = []
-        for _, data, offsets in slices(texts):
+        for _, data, offsets in slices(table["text"].combine_chunks()):
             row, hashes = shingle_sets(data, offsets)
             sizes = np.bincount(row, minlength=len(offsets) - 1)
             sets += [x.tolist() for x in np.split(hashes, np.cumsum(sizes)[:-1])]
-        start = 0
-        for _, group in groupby(range(len(ids)), key=lambda k: (leaders[k], blocks[k])):
-            rows = list(group)
-            start = rows[0]
-            if not flags[start]:
-                raise ValueError("a block came without its leader's text")
-            query, members = sets[start], rows[1:]
-            lists = defaultdict(list)
-            wanted = set(query)
+        groups, ids, asked = (table[c].to_pylist() for c in ("group", "doc_id", "partners"))
+        place = {key: k for k, key in enumerate(zip(groups, ids, strict=True))}
+        out: list[tuple[int, int]] = []
+        for group, a, query, partners in zip(groups, ids, sets, asked, strict=True):
+            if not partners:
+                continue
+            lists, wanted = defaultdict(list), set(query)
+            members = sorted(place[group, b] for b in partners)
             for k in members:
                 for shingle in wanted.intersection(sets[k]):
                     lists[shingle].append(k)
             # overlap >= percent / 100 * union, with union = both sizes - overlap
             needs = {k: -(-percent * (len(query) + len(sets[k])) // (100 + percent)) for k in members}
-            overlaps = divide_skip(query, lists, max(1, min(needs.values(), default=1)))
-            out += [(leaders[start], ids[k]) for k, n in overlaps.items() if n >= needs[k]]
+            overlaps = divide_skip(query, lists, max(1, min(needs.values())))
+            out += [(a, ids[k]) for k, n in overlaps.items() if n >= needs[k]]
         a, b = zip(*out, strict=True) if out else ((), ())
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
@@ -217,17 +214,23 @@ def _compared(percent: int):
 
 
 def similar(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) of doc_ids whose texts reach the similarity, compared in full."""
+    """Those of the pairs (a, b) of doc_ids whose texts reach the similarity, compared in full.
+
+    Pairs that hang together are compared in one group, so a text travels there once
+    however many partners it has.  Large groups are split into blocks on both sides.
+    """
     parts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
     pairs = written_table(pairs, "shingle-pairs")
-    needed = written_table(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "shingle-ids")
-    texts = written_table(rows.join(F.broadcast(needed) if needed.count() <= BROADCAST_IDS else needed, "doc_id"), "shingle-texts")
-    sizes = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    placed = pairs.join(sizes, "a").select(F.col("a").alias("leader"), F.pmod(F.xxhash64("b"), "blocks").alias("block"), F.col("b").alias("doc_id"))
-    # A block without members needs no leader.
-    heads = placed.select("leader", "block").distinct().withColumn("doc_id", F.col("leader"))
-    both = (placed.withColumn("is_leader", F.lit(False)).unionByName(heads.withColumn("is_leader", F.lit(True)))).join(texts, "doc_id")
-    return both.select("leader", "block", "is_leader", "doc_id", "text").repartition(parts, "leader", "block").mapInArrow(_compared(percent), "a long, b long")
+    groups = components(pairs)
+    sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    placed = pairs.join(groups.withColumnRenamed("node", "a"), "a").join(sizes, "component")
+    group = F.xxhash64("component", F.pmod(F.xxhash64("a"), "blocks"), F.pmod(F.xxhash64("b"), "blocks"))
+    placed = placed.select(group.alias("group"), "a", "b")
+    sides = placed.select("group", F.col("a").alias("doc_id"), F.col("b").alias("partner")).unionByName(placed.select("group", F.col("b").alias("doc_id"), F.lit(None).cast("long").alias("partner")))
+    listed = written_table(sides.groupBy("group", "doc_id").agg(F.collect_list("partner").alias("partners")), "shingle-groups")
+    small = listed.count() <= BROADCAST_IDS
+    texts = rows.join(F.broadcast(listed) if small else listed, "doc_id")
+    return texts.select("group", "doc_id", "partners", "text").repartition(parts, "group").mapInArrow(_compared(percent), "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
@@ -247,19 +250,19 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     count = docs.count()
     often = survey.where("doc_id IS NULL").groupBy("name").agg(F.sum("times").alias("times")).where(F.col("times") >= max(30, FREQUENT * count))
     frequent = np.sort(often.select("name").toPandas()["name"].to_numpy(dtype=np.int64)).view(np.uint64)
-    lists = written_table(rows.mapInArrow(_posted(frequent, percent), "shingle long, name long, final byte").repartition(parts, "shingle")
-                          .mapInArrow(_listed, "shingle long, name long, final byte, leader long, size int"), "shingle-lists")
+    lists = written_table(rows.mapInArrow(_posted(frequent, percent), "shingle long, name long, final int").repartition(parts, "shingle")
+                          .mapInArrow(_listed, "shingle long, name long, final int, leader long, size int"), "shingle-lists")
     shared = lists.where("size > 1")
-    last = lists.where("final = 1").groupBy("name").agg(F.max("shingle").alias("last"))
+    last = lists.where("final > 0").groupBy("name").agg(F.max("shingle").alias("last"), F.max("final").alias("posted"))
     sets = written_table(docs.where("n > 0").groupBy("name").agg(F.min("doc_id").alias("doc_id"), F.max("n").cast("long").alias("n")).join(last, "name"), "shingle-set-names")
 
     def possible(met: DataFrame) -> DataFrame:
         """Pairs of sets (x, y, times they meet) that can still be similar, as pairs of doc_ids."""
-        side = lambda c: sets.select(F.col("name").alias(c), F.struct("last", "n", "doc_id").alias(f"{c}_set"))
+        side = lambda c: sets.select(F.col("name").alias(c), F.struct("last", "n", "doc_id", "posted").alias(f"{c}_set"))
         pairs = met.join(side("x"), "x").join(side("y"), "y")
         # Up to the smaller of the last posted shingles both sets are known: what did not meet there is not shared.
         known, other = F.least("x_set", "y_set"), F.greatest("x_set", "y_set")
-        apart = first_shingles(known["n"], percent) - F.col("met")
+        apart = known["posted"] - F.col("met")
         return pairs.where((known["n"] - apart) * 100 >= (other["n"] + apart) * percent).select(F.col("x_set.doc_id").alias("a"), F.col("y_set.doc_id").alias("b"))
 
     led = shared.where("name <> leader").groupBy(F.col("leader").alias("x"), F.col("name").alias("y")).agg(F.count(F.lit(1)).alias("met"))
