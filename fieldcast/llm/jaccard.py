@@ -263,7 +263,8 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
         # Up to the smaller of the last posted shingles both sets are known: what did not meet there is not shared.
         known, other = F.least("x_set", "y_set"), F.greatest("x_set", "y_set")
         apart = known["posted"] - F.col("met")
-        return pairs.where((known["n"] - apart) * 100 >= (other["n"] + apart) * percent).select(F.col("x_set.doc_id").alias("a"), F.col("y_set.doc_id").alias("b"))
+        alike = F.least("x_set.n", "y_set.n") * 100 >= F.greatest("x_set.n", "y_set.n") * percent
+        return pairs.where(alike & ((known["n"] - apart) * 100 >= (other["n"] + apart) * percent)).select(F.col("x_set.doc_id").alias("a"), F.col("y_set.doc_id").alias("b"))
 
     led = shared.where("name <> leader").groupBy(F.col("leader").alias("x"), F.col("name").alias("y")).agg(F.count(F.lit(1)).alias("met"))
     links = written_table(similar(possible(led), rows, percent), "shingle-links")
