@@ -95,10 +95,11 @@ def stratified_holdout(df: DataFrame, id_col: str, label: str, fraction: float =
     n = F.sum("_nc").over(Window.partitionBy())
     # The class table has one row per label value, so these global windows stay tiny.
     frac_num, frac_den = _fraction_parts(fraction)
-    total = F.ceil(n * F.lit(frac_num) / F.lit(frac_den)).cast("long")
-    q = counts.withColumns({"_n": n, "_total": total})
-    q = q.withColumns({"_floor": F.floor(F.col("_total") * F.col("_nc") / F.col("_n")).cast("long"),
-                       "_rem": (F.col("_total") * F.col("_nc")) % F.col("_n")})
+    # Products of row counts outgrow 64 bits and a double's exact range.
+    q = counts.withColumn("_n", n)
+    q = q.withColumn("_total", F.expr(f"(CAST(_n AS DECIMAL(19, 0)) * {frac_num} + {frac_den - 1}) DIV {frac_den}"))
+    product = "CAST(_total AS DECIMAL(19, 0)) * CAST(_nc AS DECIMAL(19, 0))"
+    q = q.withColumns({"_floor": F.expr(f"({product}) DIV _n"), "_rem": F.expr(f"({product}) % _n")})
     short = F.col("_total") - F.sum("_floor").over(Window.partitionBy())
     order = Window.partitionBy().orderBy(F.col("_rem").desc(), F.col(label).asc_nulls_first())
     q = q.withColumn("_quota", F.col("_floor") + (F.row_number().over(order) <= short).cast("long"))

@@ -89,9 +89,9 @@ def topic_attendance_long(spark: SparkSession, data_dir: str) -> DataFrame:
         "ID", F.col("position").cast("int"), "topic", *LABELS)
 
 
-def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+def _history(spark: SparkSession, data_dir: str, recent_n: int = 0) -> DataFrame:
     prior, _, _, rows = attendance_with_rows(spark, data_dir)
-    return hist.history_features(rows, prior)
+    return hist.history_features(rows, prior, recent_n=recent_n)
 
 
 def history_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def history_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_adoption_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adoption over the farmer's last three strictly earlier events (by day, then ID)."""
-    return _history(spark, data_dir).select("ID", *[f"recent_adopt_{rates.short(l)}" for l in LABELS])
+    return _history(spark, data_dir, recent_n=3).select("ID", *[f"recent_adopt_{rates.short(l)}" for l in LABELS])
 
 
 def recency_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +116,7 @@ def recency_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def adoption_trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consistency and acceleration of earlier adoption, a history flag and history size x topic count."""
     prior, _, _, rows = attendance_with_rows(spark, data_dir)
-    h = hist.history_features(rows, prior).join(rows.select("ID", F.size("topics").alias("_nt")), "ID")
+    h = hist.history_features(rows, prior, recent_n=0).join(rows.select("ID", F.size("topics").alias("_nt")), "ID")
     return h.select(
         "ID",
         (F.col("prior_adopt_90") - F.col("prior_adopt_07")).alias("adopt_consistency"),
