@@ -6,8 +6,9 @@ inverted lists out of the search:
 
 1. a survey of all texts finds the frequent shingles and texts with equal sets;
 2. each set posts its first shingles; those nobody else posts are dropped;
-3. every list has a leader, its smallest set, and each member is compared with the leaders
-   it meets often enough, so a large group of near copies needs one comparison a member;
+3. every list has a leader, its smallest set, and each member is compared with the leader
+   it meets most, then with the others it meets often enough and is not yet joined to, so
+   a large group of near copies needs about one comparison a member;
 4. the links found so far form components; only sets of different components that still
    meet in a list are compared with each other, so no link between different texts is lost.
 
@@ -26,7 +27,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import written_table
@@ -123,12 +124,11 @@ def _posted(frequent: np.ndarray, percent: int):
                 row, hashes = row[order], hashes[order]
                 sizes = sizes * fresh
                 rank = np.arange(len(row)) - (np.cumsum(sizes) - sizes)[row]
-                # Half of a set, as far as its shingles are not frequent, bounds its overlaps much closer than the least.
-                plain = np.bincount(row[hashes < _RARE], minlength=len(sizes))
-                posted = np.maximum(first_shingles(sizes, percent), np.minimum(sizes // 2, plain))[row]
+                posted = first_shingles(sizes, percent)[row]
                 keep = rank < posted
-                final = np.where(rank == posted - 1, posted, 0)[keep].astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(hashes[keep].view(np.int64)), pa.array(name[row[keep]]), pa.array(final)], ["shingle", "name", "final"])
+                # The size of the set, negative with its last posted shingle.
+                n = np.where(rank == posted - 1, -sizes[row], sizes[row])[keep].astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[keep].view(np.int64)), pa.array(name[row[keep]]), pa.array(n)], ["shingle", "name", "n"])
 
     return post
 
@@ -139,18 +139,18 @@ def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not held:
         return
     table = pa.Table.from_batches(held)
-    shingle, name, final = (table[c].to_numpy() for c in ("shingle", "name", "final"))
+    shingle, name, n = (table[c].to_numpy() for c in ("shingle", "name", "n"))
     order = np.lexsort((name, shingle))
-    shingle, name, final = shingle[order], name[order], final[order]
+    shingle, name, n = shingle[order], name[order], n[order]
     new = np.ones(len(name), dtype=bool)
     new[1:] = (shingle[1:] != shingle[:-1]) | (name[1:] != name[:-1])
-    shingle, name, final = shingle[new], name[new], final[new]
+    shingle, name, n = shingle[new], name[new], n[new]
     begins = np.ones(len(name), dtype=bool)
     begins[1:] = shingle[1:] != shingle[:-1]
     sizes = np.diff(np.append(np.flatnonzero(begins), len(name)))
-    size, leader = np.repeat(sizes, sizes), np.repeat(name[begins], sizes)
-    keep = (size > 1) | (final > 0)
-    out = pa.table({"shingle": shingle[keep], "name": name[keep], "final": final[keep], "leader": leader[keep], "size": size[keep].astype(np.int32)})
+    size, leader, leader_n = np.repeat(sizes, sizes), np.repeat(name[begins], sizes), np.repeat(np.abs(n[begins]), sizes)
+    keep = (size > 1) | (n < 0)
+    out = pa.table({"shingle": shingle[keep], "name": name[keep], "n": np.abs(n[keep]), "final": n[keep] < 0, "leader": leader[keep], "leader_n": leader_n[keep], "size": size[keep].astype(np.int32)})
     yield from out.to_batches(50_000)
 
 
@@ -250,33 +250,48 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     count = docs.count()
     often = survey.where("doc_id IS NULL").groupBy("name").agg(F.sum("times").alias("times")).where(F.col("times") >= max(30, FREQUENT * count))
     frequent = np.sort(often.select("name").toPandas()["name"].to_numpy(dtype=np.int64)).view(np.uint64)
-    lists = written_table(rows.mapInArrow(_posted(frequent, percent), "shingle long, name long, final int").repartition(parts, "shingle")
-                          .mapInArrow(_listed, "shingle long, name long, final int, leader long, size int"), "shingle-lists")
+    lists = written_table(rows.mapInArrow(_posted(frequent, percent), "shingle long, name long, n int").repartition(parts, "shingle")
+                          .mapInArrow(_listed, "shingle long, name long, n int, final boolean, leader long, leader_n int, size int"), "shingle-lists")
     shared = lists.where("size > 1")
-    last = lists.where("final > 0").groupBy("name").agg(F.max("shingle").alias("last"), F.max("final").alias("posted"))
-    sets = written_table(docs.where("n > 0").groupBy("name").agg(F.min("doc_id").alias("doc_id"), F.max("n").cast("long").alias("n")).join(last, "name"), "shingle-set-names")
+    last = lists.where("final").groupBy("name").agg(F.max("shingle").alias("last"))
+    sets = written_table(docs.where("n > 0").groupBy("name").agg(F.min("doc_id").alias("doc_id")).join(last, "name"), "shingle-set-names")
+
+    def enough(known: Column, other: Column) -> Column:
+        """Whether sets of these sizes can be similar if, of the posted shingles of the known one, only ``met`` are shared."""
+        apart = known - F.floor((known * percent + 99) / 100) + 1 - F.col("met")
+        return (known - apart) * 100 >= (other + apart) * percent
 
     def possible(met: DataFrame) -> DataFrame:
-        """Pairs of sets (x, y, times they meet) that can still be similar, as pairs of doc_ids."""
-        side = lambda c: sets.select(F.col("name").alias(c), F.struct("last", "n", "doc_id", "posted").alias(f"{c}_set"))
-        pairs = met.join(side("x"), "x").join(side("y"), "y")
+        """Pairs of doc_ids (a, b), and how often they meet, of the sets (x, y) that can still be similar.
+
+        ``met`` has a row for every list in which two sets meet, with their sizes nx and ny.
+        """
+        pairs = met.groupBy("x", "y").agg(F.count(F.lit(1)).alias("met"), F.max("nx").cast("long").alias("nx"), F.max("ny").cast("long").alias("ny"))
+        nx, ny = F.col("nx"), F.col("ny")
+        pairs = pairs.where((F.least(nx, ny) * 100 >= F.greatest(nx, ny) * percent) & (enough(nx, ny) | enough(ny, nx)))
+        side = lambda c, doc_id: sets.select(F.col("name").alias(c), F.col("last").alias(f"last_{c}"), F.col("doc_id").alias(doc_id))
+        pairs = pairs.join(side("x", "a"), "x").join(side("y", "b"), "y")
         # Up to the smaller of the last posted shingles both sets are known: what did not meet there is not shared.
-        known, other = F.least("x_set", "y_set"), F.greatest("x_set", "y_set")
-        apart = known["posted"] - F.col("met")
-        alike = F.least("x_set.n", "y_set.n") * 100 >= F.greatest("x_set.n", "y_set.n") * percent
-        return pairs.where(alike & ((known["n"] - apart) * 100 >= (other["n"] + apart) * percent)).select(F.col("x_set.doc_id").alias("a"), F.col("y_set.doc_id").alias("b"))
+        return pairs.where(F.when(F.col("last_x") <= F.col("last_y"), enough(nx, ny)).otherwise(enough(ny, nx))).select("a", "b", "met")
+
+    def labelled(table: DataFrame, doc_id: str, label: str) -> DataFrame:
+        """The table with the component that the document has so far, its own id if it has no link."""
+        found = joined.select(F.col("node").alias(doc_id), F.col("component").alias(label))
+        return table.join(found, doc_id, "left").withColumn(label, F.coalesce(label, doc_id))
 
-    led = shared.where("name <> leader").groupBy(F.col("leader").alias("x"), F.col("name").alias("y")).agg(F.count(F.lit(1)).alias("met"))
-    links = written_table(similar(possible(led), rows, percent), "shingle-links")
+    led = written_table(possible(shared.where("name <> leader").select(F.col("leader").alias("x"), F.col("name").alias("y"), F.col("leader_n").alias("nx"), F.col("n").alias("ny"))), "shingle-led")
+    nearest = led.groupBy("b").agg(F.max_by("a", F.struct("met", "a")).alias("a")).select("a", "b")
+    links = written_table(similar(nearest, rows, percent), "shingle-links")
+    joined = components(links)
+    others = labelled(labelled(led, "a", "ca"), "b", "cb").where("ca <> cb").select("a", "b")
+    links = links.unionByName(written_table(similar(others, rows, percent), "shingle-links"))
     joined = components(links)
-    placed = shared.select("shingle", "name").join(sets.select("name", "doc_id"), "name").join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    placed = placed.select("shingle", "name", F.coalesce("component", "doc_id").alias("component"))
+    placed = labelled(shared.select("shingle", "name", "n").join(sets.select("name", "doc_id"), "name"), "doc_id", "component").select("shingle", "name", "n", "component")
     split = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
     open_lists = written_table(placed.join(split, "shingle"), "shingle-open-lists")
-    x = open_lists.select("shingle", F.col("name").alias("x"), F.col("component").alias("cx"))
-    y = open_lists.select("shingle", F.col("name").alias("y"), F.col("component").alias("cy"))
-    crossing = x.join(y, "shingle").where("cx < cy").groupBy("x", "y").agg(F.count(F.lit(1)).alias("met"))
-    more = similar(possible(crossing), rows, percent)
+    x = open_lists.select("shingle", F.col("name").alias("x"), F.col("n").alias("nx"), F.col("component").alias("cx"))
+    y = open_lists.select("shingle", F.col("name").alias("y"), F.col("n").alias("ny"), F.col("component").alias("cy"))
+    more = similar(possible(x.join(y, "shingle").where("cx < cy")).select("a", "b"), rows, percent)
     found = components(links.unionByName(more))
     # Documents with equal sets share their set's component.
     by_name = sets.select("name", "doc_id").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("name", F.coalesce("component", "doc_id").alias("component"))
