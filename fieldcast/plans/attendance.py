@@ -19,6 +19,7 @@ from ..operators import rates
 from ..operators import sessions
 from ..operators.joins import join_null_safe
 from ..operators.ranking import row_numbers
+from ..session import run_folder
 from ..sources.tables import read_table
 from .inputs import attendance, attendance_with_rows
 
@@ -184,7 +185,7 @@ def elapsed_training_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def attendance_ingest(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """The three attendance tables as one normalised table with a split tag.
 
-    With ``out_path`` the table is written as Parquet and read back from there.
+    The table is written as Parquet to ``out_path``, or to a new run folder, and read back.
     """
     prior, train, test = attendance(spark, data_dir)
     cols = ["ID", "split", "farmer_name", F.col("day").alias("training_day"),
@@ -193,10 +194,9 @@ def attendance_ingest(spark: SparkSession, data_dir: str, out_path: str | None =
              train.withColumn("split", F.lit("train")),
              test.withColumn("split", F.lit("test")).withColumns({lab: F.lit(None).cast("int") for lab in LABELS})]
     out = parts[0].select(*cols).unionByName(parts[1].select(*cols)).unionByName(parts[2].select(*cols))
-    if out_path:
-        out.write.mode("errorifexists").parquet(out_path)
-        return spark.read.parquet(out_path)
-    return out
+    path = out_path or run_folder(spark, "attendance-ingest")
+    out.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def parse_attendance_lists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from ..functions.dates import calendar_parts, parse_day_strict
 from ..functions.lists import raw_item_count
 from ..operators import encoding, profiling
 from ..operators.ranking import average_rank, exact_medians, fill_with_medians, stratified_holdout
-from ..session import checkpoint
+from ..session import checkpoint, run_folder
 from ..sources.tables import SUMMARY_CATEGORIES, SUMMARY_COUNTERS, read_table
 
 LABEL = "adopted_within_07_days"
@@ -248,10 +248,25 @@ def summary_dummy_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.dummy_encode(_both(train, test).select("ID", "split", *DUMMY_COLUMNS), levels)
 
 
-def stratified_holdout_split(spark: SparkSession, data_dir: str, fraction: float = 0.2, seed: int = 42) -> DataFrame:
-    """A label-stratified holdout of ``ceil(fraction*n)`` summary training records."""
+def _write_splits(spark: SparkSession, rows: DataFrame, features: list[str], target: str) -> DataFrame:
+    """Write ``tables`` (a partition per split) and the ordered ``feature_names`` under ``target``; returns the tables."""
+    rows.write.mode("errorifexists").partitionBy("split").parquet(f"{target}/tables")
+    spark.createDataFrame([(i, n) for i, n in enumerate(features)], "position int, name string").coalesce(1) \
+        .write.mode("errorifexists").parquet(f"{target}/feature_names")
+    return spark.read.parquet(f"{target}/tables")
+
+
+def stratified_holdout_split(spark: SparkSession, data_dir: str, fraction: float = 0.2, seed: int = 42,
+                             out_dir: str | None = None) -> DataFrame:
+    """A label-stratified holdout of ``ceil(fraction*n)`` summary training records.
+
+    The train and validation tables and the ordered feature names are written under
+    ``out_dir``, or a new run folder; the returned frame is each record's ID, label and split.
+    """
     train, _ = _summary(spark, data_dir)
-    return stratified_holdout(train.select("ID", LABEL), "ID", LABEL, fraction, seed)
+    features = [c for c in train.columns if c not in ("ID", LABEL)]
+    rows = stratified_holdout(train, "ID", LABEL, fraction, seed)
+    return _write_splits(spark, rows, features, out_dir or run_folder(spark, "holdout-split")).select("ID", LABEL, "split")
 
 
 def prepared_dataset(train: DataFrame, test: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -286,14 +301,9 @@ def prepared_dataset_splits(spark: SparkSession, data_dir: str, out_dir: str | N
     The three tables and the ordered feature names are written under ``out_dir``; the
     returned frame is every prepared row with its ``split`` (train, validation or test).
     """
-    from ..session import run_folder
     train, test = _summary(spark, data_dir)
     prepared, features = prepared_dataset(train, test)
     hold = stratified_holdout(train.select("ID", LABEL), "ID", LABEL, 0.2, seed).select("ID", F.col("split").alias("_part"))
     out = prepared.join(hold, "ID", "left").withColumn(
         "split", F.when(F.col("split") == "test", F.lit("test")).otherwise(F.col("_part"))).drop("_part")
-    target = out_dir or run_folder(spark, "prepared-dataset")
-    out.write.mode("errorifexists").partitionBy("split").parquet(f"{target}/tables")
-    spark.createDataFrame([(i, n) for i, n in enumerate(features)], "position int, name string").coalesce(1) \
-        .write.mode("errorifexists").parquet(f"{target}/feature_names")
-    return spark.read.parquet(f"{target}/tables")
+    return _write_splits(spark, out, features, out_dir or run_folder(spark, "prepared-dataset"))
