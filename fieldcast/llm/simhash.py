@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from ..session import checkpoint
 
 BITS = 128
+#: Bits in which near copies differ at most: of texts sharing 75 percent of their five-word shingles half lie
+#: within 12 bits and all within 23, while unrelated texts lie about 64 apart and hardly ever under 36.
+NEAR = 24
+_BLOCKS = 8
 _LANES = 0x0000000100000001
 
 
@@ -66,42 +70,56 @@ def likeness(a: tuple[Column, Column], b: tuple[Column, Column]) -> Column:
     return 1.0 - distance(a, b) / F.lit(float(BITS))
 
 
-def within_radius(queries: DataFrame, prints: DataFrame, radius: int = 3) -> DataFrame:
-    """All pairs (query, found) of ids whose fingerprints differ in at most ``radius`` bits.
+def near_prints(asked: DataFrame, held: DataFrame, radius: int = NEAR) -> DataFrame:
+    """All pairs (qh, ql, high, low) of an asked and a held fingerprint that differ in at most ``radius`` bits.
 
-    Both tables hold (doc_id, high, low).  The bits are cut into radius + 1 blocks; two
-    fingerprints within the radius agree in one block at least, so each block has a table
-    keyed by its bits, and the pairs that meet there are compared in full.  A pair counts
-    at the first block in which it agrees, so none comes twice.  Equal fingerprints are
-    held once while tables are joined, whatever number of documents shares them.
+    Both tables hold (high, low).  The bits are cut into eight blocks, and the radius is
+    dealt out to them so that two fingerprints within it differ in no more than its part in
+    one block at least.  Each block has a table keyed by its bits; an asked fingerprint
+    looks there for its own bits and for all that differ in as many places as the part
+    allows, and what it meets is compared in full.  A pair counts at the first block in
+    which it meets, so none comes twice.
     """
-    if not 0 <= radius <= 15:
-        raise ValueError("the radius must be from 0 to 15 bits")
-    blocks = radius + 1
-    edges = [BITS * k // blocks for k in range(blocks + 1)]
+    if not 0 <= radius <= 31:
+        raise ValueError("the radius must be from 0 to 31 bits")
+    # A block's part is one less than its share of radius + 1; blocks without a share are not needed.
+    allowed = [n for n in ((radius + 1 + k) // _BLOCKS - 1 for k in range(_BLOCKS)) if n >= 0]
+    width = BITS // _BLOCKS
 
     def block(high: Column, low: Column, k: int) -> Column:
-        parts = []
-        for column, start in ((low, 0), (high, 64)):
-            a, z = max(edges[k] - start, 0), min(edges[k + 1] - start, 64)
-            if a < z:
-                parts.append(F.shiftrightunsigned(F.shiftleft(column, 64 - z), 64 - z + a))
-        return F.xxhash64(*parts)
-
-    tables = lambda high, low: F.posexplode(F.array(*[block(F.col(high), F.col(low), k) for k in range(blocks)]))
-    asked = queries.select(F.col("high").alias("qh"), F.col("low").alias("ql")).distinct()
-    held = prints.select("high", "low").distinct()
-    met = (asked.select("qh", "ql", tables("qh", "ql").alias("block", "bits"))
-           .join(held.select("high", "low", tables("high", "low").alias("block", "bits")), ["block", "bits"]))
-    agree = [block(F.col("qh"), F.col("ql"), k) == block(F.col("high"), F.col("low"), k) for k in range(blocks)]
-    earlier = reduce(lambda a, b: a | b, [(F.col("block") > k) & agree[k] for k in range(blocks)])
-    near = met.where((distance((F.col("qh"), F.col("ql")), (F.col("high"), F.col("low"))) <= radius) & ~earlier)
-    near = near.select("qh", "ql", "high", "low")
-    return (near.join(queries.select(F.col("doc_id").alias("query"), F.col("high").alias("qh"), F.col("low").alias("ql")), ["qh", "ql"])
+        word, at = (low, k * width) if k * width < 64 else (high, k * width - 64)
+        return F.shiftrightunsigned(word, at).bitwiseAND(F.lit((1 << width) - 1).cast("long"))
+
+    tables = lambda high, low: F.posexplode(F.array(*[block(F.col(high), F.col(low), k) for k in range(len(allowed))]))
+    flips = asked.sparkSession.range(1 << width).where(F.bit_count("id") <= max(allowed)).withColumnRenamed("id", "flip")
+    looked = asked.select(F.col("high").alias("qh"), F.col("low").alias("ql")).distinct().select("qh", "ql", tables("qh", "ql").alias("block", "own"))
+    looked = (looked.join(F.broadcast(flips), F.bit_count("flip") <= F.element_at(F.array(*map(F.lit, allowed)), F.col("block") + 1))
+              .select("qh", "ql", "block", F.col("own").bitwiseXOR(F.col("flip")).alias("bits")))
+    met = looked.join(held.select("high", "low").distinct().select("high", "low", tables("high", "low").alias("block", "bits")), ["block", "bits"])
+    apart = F.col("qh").bitwiseXOR(F.col("high")), F.col("ql").bitwiseXOR(F.col("low"))
+    earlier = reduce(lambda a, b: a | b, [(F.col("block") > k) & (F.bit_count(block(*apart, k)) <= n) for k, n in enumerate(allowed)])
+    return met.where((distance((F.col("qh"), F.col("ql")), (F.col("high"), F.col("low"))) <= radius) & ~earlier).select("qh", "ql", "high", "low")
+
+
+def within_radius(queries: DataFrame, prints: DataFrame, radius: int = NEAR) -> DataFrame:
+    """All pairs (query, found) of ids whose fingerprints differ in at most ``radius`` bits; both tables hold (doc_id, high, low)."""
+    return (near_prints(queries, prints, radius).join(queries.select(F.col("doc_id").alias("query"), F.col("high").alias("qh"), F.col("low").alias("ql")), ["qh", "ql"])
             .join(prints.select(F.col("doc_id").alias("found"), "high", "low"), ["high", "low"])
             .where("query <> found").select("query", "found"))
 
 
+def count_within_radius(queries: DataFrame, prints: DataFrame, radius: int = NEAR) -> DataFrame:
+    """(doc_id, high, low, n): how many other documents each query has within ``radius`` bits.
+
+    Both tables hold (doc_id, high, low), and ``prints`` holds the queries too.  Documents
+    of one fingerprint are counted before the search, so a large group of copies is never
+    paired with itself.
+    """
+    held = prints.distinct().groupBy("high", "low").agg(F.count(F.lit(1)).alias("n"))
+    sums = near_prints(queries, held, radius).join(held, ["high", "low"]).groupBy("qh", "ql").agg((F.sum("n") - 1).alias("n"))
+    return queries.distinct().join(sums.select(F.col("qh").alias("high"), F.col("ql").alias("low"), "n"), ["high", "low"])
+
+
 def with_next_text(documents: DataFrame) -> DataFrame:
     """(doc_id, text, next_text): each text beside that of the next document by doc_id; after the last comes the first.
 
@@ -125,7 +143,7 @@ def with_next_text(documents: DataFrame) -> DataFrame:
     return placed.withColumn("next_text", F.lead("text").over(order)).where("not guest").select("doc_id", "text", "next_text")
 
 
-def edited_fingerprints(documents: DataFrame, radius: int = 3) -> DataFrame:
+def edited_fingerprints(documents: DataFrame, radius: int = NEAR) -> DataFrame:
     """Fingerprints of every text and of the text with its second half replaced by the next document's start.
 
     Also gives ``n_within_radius`` for the documents whose id is divisible by 100: how many
@@ -146,9 +164,9 @@ def edited_fingerprints(documents: DataFrame, radius: int = 3) -> DataFrame:
     docs = checkpoint(found.groupBy(*keys[:-1]).agg(pair(False).alias("own"), pair(True).alias("other")))
     texts = docs.groupBy(F.col("text_key").alias("next_key")).agg(F.max("own").alias("next"))
     prints = docs.select("doc_id", "own.high", "own.low")
-    near = within_radius(prints.where("doc_id % 100 = 0"), prints, radius).groupBy(F.col("query").alias("doc_id")).agg(F.count_distinct("found").alias("n"))
+    near = count_within_radius(prints.where("doc_id % 100 = 0"), prints, radius).select("doc_id", F.struct("high", "low").alias("own"), "n")
     side = lambda c: (F.col(f"{c}.high"), F.col(f"{c}.low"))
-    out = docs.join(texts, "next_key").join(near, "doc_id", "left")
+    out = docs.join(texts, "next_key").join(near, ["doc_id", "own"], "left")
     return out.select("doc_id", "n_chars", "edited_sha256", shown(*side("own")).alias("fingerprint"), shown(*side("other")).alias("edited_fingerprint"),
                       likeness(side("own"), side("other")).alias("near_edited"), likeness(side("own"), side("next")).alias("near_next"),
                       F.when(F.col("doc_id") % 100 == 0, F.coalesce("n", F.lit(0))).alias("n_within_radius"))

@@ -73,6 +73,37 @@ def test_search_within_radius(spark):
     assert set(found) == want and len(found) == len(want)
 
 
+@pytest.mark.parametrize("radius", [0, 10, 24, 31])
+def test_search_within_wide_radius(spark, radius):
+    rng = np.random.default_rng(radius)
+    base = [int.from_bytes(rng.bytes(16), "little") for _ in range(5)]
+    prints = {k: base[k % 5] ^ sum(1 << int(b) for b in rng.choice(128, k % 23, replace=False)) for k in range(150)}
+    signed = lambda x: x - (1 << 64) if x >> 63 else x
+    df = spark.createDataFrame([(k, signed(x >> 64), signed(x & (1 << 64) - 1)) for k, x in prints.items()], "doc_id long, high long, low long")
+    want = {(a, b) for a in range(0, 150, 10) for b in prints if a != b and (prints[a] ^ prints[b]).bit_count() <= radius}
+    found = [tuple(r) for r in simhash.within_radius(df.where("doc_id % 10 = 0"), df, radius).collect()]
+    assert set(found) == want and len(found) == len(want)
+    counts = {r.doc_id: r.n for r in simhash.count_within_radius(df.where("doc_id % 10 = 0"), df, radius).collect()}
+    assert counts == {a: sum(a == x for x, _ in want) for a in range(0, 150, 10)}
+
+
+def test_near_copies_are_found(spark):
+    # Invented word lists: each text has 19 copies with some words changed, which keep 75 percent of its shingles or more.
+    rng = np.random.default_rng(5)
+    rows = []
+    for first in range(0, 1000, 100):
+        words = [f"w{x}" for x in rng.integers(0, 5000, 200)]
+        rows.append((first, " ".join(words)))
+        for k in range(1, 20):
+            changed = list(words)
+            for at in rng.choice(200, 1 + k % 5, replace=False):
+                changed[at] = f"new{first + k}"
+            rows.append((first + k, " ".join(changed)))
+    found = simhash.edited_fingerprints(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id % 100 = 0").collect()
+    assert len(found) == 10 and all(r.n_within_radius <= 19 for r in found)
+    assert sum(r.n_within_radius for r in found) >= 0.95 * 190
+
+
 def test_contained_items(spark):
     item = "one two three four five six seven eight nine ten eleven twelve"
     docs = spark.createDataFrame([(1, "so " * 500 + item.upper() + " end" * 500), (2, item[:30]), (3, None), (4, ""), (1, item)], "doc_id long, text string")
