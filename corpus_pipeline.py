@@ -16,6 +16,7 @@ from fieldcast.llm.jaccard import near_duplicates
 from fieldcast.llm.language import identify, learned_languages
 from fieldcast.llm.mixing import mixed
 from fieldcast.llm.queries import table
+from fieldcast.llm.repeats import ids_are_unique, without_rejected
 from fieldcast.session import run_folder, written_table
 
 #: Mean probability of the best language below which a text counts as in none of them.
@@ -24,17 +25,15 @@ UNCLEAR = 0.35
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a letter, and those that read like none of the languages learned from their labels."""
-    found = identify(docs, *learned_languages(docs))
-    rejected = found.where((F.col("lang_pred") == "und") | (F.col("score") < UNCLEAR)).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    languages, model = learned_languages(docs)
+    unclear = (F.col("lang_pred") == "und") | (F.col("score") < UNCLEAR)
+    return without_rejected(docs, lambda rows: identify(rows, languages, model).where(unclear))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates; rows repeating a doc_id count as one document."""
-    extra = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    kept = docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
-    once = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").isEmpty()
-    return kept if once else kept.dropDuplicates(["doc_id"])
+    """Keep the first document of every group of near duplicates; rows equal in doc_id and text count as one document."""
+    kept = without_rejected(docs, lambda rows: near_duplicates(rows).where("doc_id <> component_id"))
+    return kept if ids_are_unique(docs) else kept.dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

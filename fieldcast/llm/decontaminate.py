@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .repeats import without_rejected
 from .simhash import words
 
 SHINGLE = 5
@@ -57,4 +58,4 @@ def contained_items(documents: DataFrame, items: DataFrame, threshold: float = 0
 
 def without_items(documents: DataFrame, items: DataFrame, threshold: float = 0.75) -> DataFrame:
     """The documents that hold no benchmark item; their columns are kept."""
-    return documents.join(contained_items(documents, items, threshold).select("doc_id").distinct(), "doc_id", "left_anti").select(*documents.columns)
+    return without_rejected(documents, lambda rows: contained_items(rows, items, threshold))

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import written_table
 from .words import _BASE, mix, slices
 
 #: Row states: alone in its batch, known to repeat, and one that stands for the known ones of its batch.
@@ -224,6 +225,27 @@ def one_per_id(documents: DataFrame) -> DataFrame:
     return rows.groupBy("doc_id").agg(F.min("text").alias("text"))
 
 
+def ids_are_unique(documents: DataFrame) -> bool:
+    """Whether every row has a doc_id of its own."""
+    return documents.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 OR doc_id IS NULL").isEmpty()
+
+
+def without_rejected(documents: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``documents`` but those whose doc_id is in what ``rejected`` makes of them; their columns are kept.
+
+    Where ids repeat or are missing, ``rejected`` sees the row's place by (doc_id, text) as
+    doc_id, missing ids last, so every row is judged by its own text.
+    """
+    columns = documents.columns
+    if ids_are_unique(documents):
+        return documents.join(rejected(documents).select("doc_id").distinct(), "doc_id", "left_anti").select(*columns)
+    rest = [c for c in columns if c != "doc_id"]
+    placed = documents.orderBy(F.col("doc_id").asc_nulls_last(), "text").select(*rest, F.col("doc_id").alias("_given_id"), F.monotonically_increasing_id().alias("doc_id"))
+    placed = written_table(placed, "placed-documents")
+    kept = placed.join(rejected(placed).select("doc_id").distinct(), "doc_id", "left_anti")
+    return kept.select(*[F.col("_given_id").alias(c) if c == "doc_id" else F.col(c) for c in columns])
+
+
 def repeated_windows(rows: DataFrame, what: Passages) -> DataFrame:
     """(doc_id, at, n): runs of windows, by their first symbol, that repeat; ``rows`` holds unique doc_id and text."""
     spark = rows.sparkSession
