@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.ranking import prefix_sums
-from ..session import checkpoint
+from ..session import checkpoint, written_table
+from .tokens import text_sizes
 
 STEPS = 24
 #: Blocks of a source at least, so that a part of an epoch comes close to its budget.
@@ -84,25 +85,28 @@ def mixed(documents: DataFrame, max_repeats: float | None = None, min_entropy: f
           block_tokens: int = 100_000, seed: int = 1) -> DataFrame:
     """The rows of ``documents`` in the target mix, with epoch, block and slot.
 
-    A source's documents fall into blocks of about ``block_tokens`` words by a hash; each
+    A source's documents fall into blocks of about ``block_tokens`` tokens by a hash; each
     pass over the source (epoch) takes its blocks in a new permutation until the budget is
     met, and a started block is used whole.  ``slot``, from 0 to 1, is the block's place in
     its source's budget, so reading by slot interleaves the sources at their weights.
 
     Needs doc_id, text and source.  A null source is a source of its own; null and blank
-    texts count as one word, so they are kept; repeated rows are mixed each; an empty table
+    texts count as one token, so they are kept; repeated rows are mixed each; an empty table
     gives no rows.
     """
-    size = F.greatest(F.size(F.array_remove(F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), "[ \\t-\\r]+"), "")), F.lit(1)).cast("long")
     name = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("null"))
-    keyed = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"), name.alias("source"), size.alias("tokens"), F.xxhash64(F.lit(seed), "doc_id").alias("h"))
-    mix = temperature_mix(keyed.groupBy("source").agg(F.sum("tokens").alias("tokens")), max_repeats, min_entropy, budget)
+    h = F.xxhash64(F.lit(seed), "doc_id")
+    # Texts are read for their sizes once; all sums come from the sizes.
+    sizes = text_sizes(documents.select(name.alias("source"), h.alias("h"), "text"), ["source", "h"])
+    sizes = written_table(sizes.select("source", "h", F.greatest("n_tokens", F.lit(1)).alias("tokens")), "text-sizes")
+    mix = temperature_mix(sizes.groupBy("source").agg(F.sum("tokens").alias("tokens")), max_repeats, min_entropy, budget)
     sources = checkpoint(mix.sources.select("source", "budget", F.col("tokens").alias("held"), F.greatest(F.ceil(F.col("tokens") / block_tokens), F.lit(MIN_BLOCKS)).alias("n_blocks")))
-    placed = keyed.join(sources.select("source", "n_blocks"), "source").withColumn("block", F.pmod("h", "n_blocks"))
-    blocks = placed.groupBy("source", "block").agg(F.sum("tokens").alias("tokens")).join(sources, "source")
+    placed = lambda rows: rows.join(sources.select("source", "n_blocks"), "source").withColumn("block", F.pmod("h", "n_blocks"))
+    blocks = placed(sizes).groupBy("source", "block").agg(F.sum("tokens").alias("tokens")).join(sources, "source")
     epochs = blocks.withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("budget") - 1) / F.col("held")))))
     order = ["epoch", F.xxhash64(F.lit(seed), "source", "epoch", "block"), "block"]
     taken = prefix_sums(epochs, order, {"end": F.col("tokens")}, ["source"])
     taken = taken.withColumn("start", F.col("end") - F.col("tokens")).where("start < budget")
     slots = taken.select("source", "block", "epoch", (F.col("start") / F.col("budget")).alias("slot"))
-    return placed.join(slots, ["source", "block"]).select("row", "epoch", "block", "slot")
+    keyed = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"), name.alias("source"), h.alias("h"))
+    return placed(keyed).join(slots, ["source", "block"]).select("row", "epoch", "block", "slot")

@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 #: Transitions a worker remembers; beyond it the table starts afresh.
 TRANSITIONS = 600_000
@@ -145,12 +146,8 @@ def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[i
         yield k, texts.slice(k, 512).to_pylist()
 
 
-def token_counts(documents: DataFrame, limit: int = 2048, tokenizer: str | None = None) -> DataFrame:
-    """Bytes and tokens of every text, and whether the tokens exceed ``limit``.
-
-    Needs doc_id and text; other columns are ignored.  A null or empty text has no bytes
-    and no tokens; repeated rows are counted each; an empty table gives no rows.
-    """
+def text_sizes(rows: DataFrame, keys: list[str], tokenizer: str | None = None) -> DataFrame:
+    """(keys, n_bytes, n_tokens) of every row's ``text``; a null or empty text has none of either."""
     spec = tokenizer_text(tokenizer)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,12 +161,21 @@ def token_counts(documents: DataFrame, limit: int = 2048, tokenizer: str | None
                 known = table.__getitem__
                 short = [sum(map(known, w)) if w is not None else None for w in split]
                 n_tokens += [count_tokens(t, table) if n is None else n for n, t in zip(short, texts, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n_bytes, pa.int64()), pa.array(n_tokens, pa.int64())],
-                                             ["doc_id", "n_bytes", "n_tokens"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, keys), pa.array(n_bytes, pa.int64()), pa.array(n_tokens, pa.int64())],
+                                             [*keys, "n_bytes", "n_tokens"])
 
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return (rows.mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
-            .withColumn("over_limit", F.col("n_tokens") > limit))
+    rows = rows.select(*keys, F.col("text").cast("string").alias("text"))
+    return rows.mapInArrow(count, StructType([*rows.schema.fields[:-1], StructField("n_bytes", LongType()), StructField("n_tokens", LongType())]))
+
+
+def token_counts(documents: DataFrame, limit: int = 2048, tokenizer: str | None = None) -> DataFrame:
+    """Bytes and tokens of every text, and whether the tokens exceed ``limit``.
+
+    Needs doc_id and text; other columns are ignored.  A null or empty text has no bytes
+    and no tokens; repeated rows are counted each; an empty table gives no rows.
+    """
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return text_sizes(rows, ["doc_id"], tokenizer).withColumn("over_limit", F.col("n_tokens") > limit)
 
 
 def token_ids(documents: DataFrame, end_id: int, tokenizer: str | None = None) -> DataFrame:

@@ -121,6 +121,16 @@ def test_mix_keeps_every_document_and_its_bound(spark):
     assert mixing.mixed(spark.createDataFrame([], SCHEMA), max_repeats=2.0).count() == 0
 
 
+def test_mix_weighs_texts_without_spaces_by_their_tokens(spark):
+    # Made up: both sources hold the same letters, one of them without spaces between its words.
+    rows = [(k, ("語" * 60 if k % 2 else "語 " * 60), "joined" if k % 2 else "spaced", 1) for k in range(2000)]
+    mixed = mixing.mixed(spark.createDataFrame(rows, SCHEMA), max_repeats=4.0)
+    times = {r.source: r["count"] for r in mixed.groupBy("row.source").count().collect()}
+    sizes = {r.doc_id: r.n_tokens for r in tokens.token_counts(spark.createDataFrame(rows[:2], SCHEMA)).collect()}
+    # The flattest mix reads as many tokens of each source.
+    assert times["joined"] * sizes[1] == pytest.approx(times["spaced"] * sizes[0], rel=0.1)
+
+
 def test_entropy_target(spark):
     shares = spark.createDataFrame([("a", 900), ("b", 90), ("c", 10)], "source string, tokens long")
     w = np.array([r.weight for r in mixing.temperature_mix(shares, min_entropy=0.9).sources.collect()])
