@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from ..session import run_folder
 from .decontaminate import contained_items
+from .divergence import source_divergence
 from .huffman import read_token_files, token_positions, write_token_files
 from .jaccard import near_duplicates
 from .language import identify, learned_languages
+from .lines import cleaned_lines
 from .mixing import mixed
+from .phrases import collocations
 from .quality import quality_posteriors
 from .simhash import edited_fingerprints
 from .substrings import without_earlier_passages
@@ -79,3 +82,19 @@ def coded_token_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_folder(spark, "token-files")
     write_token_files(table(spark, data_dir, "documents"), path)
     return token_positions(read_token_files(spark, path))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every source is from the others of its language, and the ten terms that set it apart most."""
+    return source_divergence(table(spark, data_dir, "documents"))
+
+
+def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of every document, and whether enough of it is left once failing lines are gone."""
+    out = cleaned_lines(table(spark, data_dir, "documents"))
+    return out.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of two to four words of every language whose words keep together most."""
+    return collocations(table(spark, data_dir, "documents"))

@@ -58,9 +58,12 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         first = last
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and for each row (and the end) the number of words before it."""
-    solid = ~_SPACE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and for each row (and the end) the number of words before it.
+
+    ``between`` says of each byte value whether it parts words.
+    """
+    solid = ~between[data]
     first = solid.copy()
     first[1:] &= ~solid[:-1]
     last = solid.copy()
