@@ -2,8 +2,8 @@
 
 Accepted day text is ``YYYY-MM-DD``, optionally followed by a space and a time of day,
 naming a real calendar date.  Anything else (``''``, ``unknown``, ``N/A``, ``0000-00-00``,
-February 30, ``DD/MM/YYYY``) becomes null.  The time of day is dropped: all history
-logic compares whole days.
+February 30, ``DD/MM/YYYY``) becomes null.  History logic compares whole days and drops the
+time of day; only ``elapsed_days`` counts it.
 """
 
 from __future__ import annotations
@@ -24,6 +24,18 @@ def parse_day(c) -> Column:
     return F.try_to_timestamp(day_text, F.lit("yyyy-MM-dd")).cast("date")
 
 
+def time_of_day(c) -> Column:
+    """Time of day of date text as ``HH:mm:ss.SSSSSS``; midnight where none is given."""
+    moment = F.when(_col(c).rlike(_DAY_TEXT), _col(c)).try_cast("timestamp_ntz")
+    return F.coalesce(F.date_format(moment, "HH:mm:ss.SSSSSS"), F.lit("00:00:00.000000"))
+
+
+def elapsed_days(later, earlier) -> Column:
+    """Days between two date texts, times of day included, rounded down; null if either is no date."""
+    short = (time_of_day(later) < time_of_day(earlier)).cast("int")
+    return F.datediff(parse_day(later), parse_day(earlier)) - short
+
+
 def parse_day_strict(c, what: str = "date") -> Column:
     """Strict parse of ``YYYY-MM-DD``: null stays null, any other bad text fails the job."""
     text = _col(c)
@@ -43,7 +55,10 @@ def weekday_monday0(day) -> Column:
 
 
 def calendar_parts(day, prefix: str, parts=("month", "dayofweek", "year", "quarter", "week")) -> dict[str, Column]:
-    """Named calendar parts of a date column; each is null when the date is null."""
+    """Named calendar parts of a date column.
+
+    Each is null when the date is null, but for the weekend flag, which is then 0.
+    """
     d = _col(day)
     makers = {
         "month": lambda: F.month(d),
@@ -52,6 +67,6 @@ def calendar_parts(day, prefix: str, parts=("month", "dayofweek", "year", "quart
         "quarter": lambda: F.quarter(d),
         "week": lambda: F.weekofyear(d),
         "dayofyear": lambda: F.dayofyear(d),
-        "is_weekend": lambda: F.when(d.isNull(), F.lit(None)).otherwise((weekday_monday0(d) >= 5).cast("int")),
+        "is_weekend": lambda: F.coalesce(weekday_monday0(d) >= 5, F.lit(False)),
     }
     return {f"{prefix}_{p}": makers[p]().cast("int") for p in parts}

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import LABELS
-from ..functions.dates import calendar_parts
+from ..functions.dates import calendar_parts, elapsed_days
 from ..functions.lists import first_item, join_items
 from ..functions.numeric import log1p_or_null
 from ..operators import history as hist
@@ -175,9 +175,9 @@ def history_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def elapsed_training_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signed days from the first training date to the training day, and its log."""
+    """Signed days from the first training date to the training day, times of day included, and its log."""
     _, _, _, rows = attendance_with_rows(spark, data_dir)
-    d = F.coalesce(F.datediff("day", "first_day"), F.lit(0)).cast("long")
+    d = F.coalesce(elapsed_days("training_day", "first_training_date"), F.lit(0)).cast("long")
     return rows.select("ID", d.alias("days_since_first_training"),
                        log1p_or_null(d).alias("log_days_since_first_training"))
 
@@ -287,7 +287,7 @@ def _topic_text(spark: SparkSession, data_dir: str):
     _, train, _, rows = attendance_with_rows(spark, data_dir)
     train = train.withColumn("topics_text", join_items("topics"))
     rows = rows.withColumn("topics_text", join_items("topics"))
-    stops = text.english_stop_words()
+    stops = text.topic_stop_words()
     vocab = text.fit_vocabulary(train, "ID", "topics_text", stops)
     return rows, vocab, stops
 

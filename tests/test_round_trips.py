@@ -44,8 +44,7 @@ def test_prepared_splits_round_trip(spark, sf001, tmp_path):
     written = {r["ID"]: r["split"] for r in tables.where(F.col("split") != "test").select("ID", "split").collect()}
     assert written == holdout
     # Only the parts of a missing first training date, and their products, stay null.
-    dated = {"train_month", "train_dayofweek", "train_quarter", "train_dayofyear", "train_is_weekend",
-             "training_month_intensity", "weekend_training_effect"}
+    dated = {"train_month", "train_dayofweek", "train_quarter", "train_dayofyear", "training_month_intensity"}
     missing_dates = int(train["first_training_date"].isna().sum() + test["first_training_date"].isna().sum())
     nulls = tables.select([F.count_if(F.col(f"`{c}`").isNull()).alias(str(i)) for i, c in enumerate(names)]).first()
     for c, v in zip(names, nulls):
