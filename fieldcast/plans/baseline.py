@@ -18,7 +18,8 @@ from ..operators import encoding, metrics
 from ..operators.learners import balanced_weight
 from ..operators.ranking import stratified_holdout
 from ..session import run_folder
-from ..sources.tables import SUMMARY_CATEGORIES, read_table, write_csv
+from ..sources.csv_files import write_csv
+from ..sources.tables import SUMMARY_CATEGORIES, read_table
 
 LABEL = "adopted_within_07_days"
 INPUTS = [*SUMMARY_CATEGORIES, "belong_to_cooperative"]

@@ -27,7 +27,8 @@ from ..operators import calibration, learners
 from ..operators.metrics import log_loss, roc_auc_and_ap
 from ..operators.ranking import average_rank, stratified_folds
 from ..session import checkpoint, run_folder
-from ..sources.tables import TEMPLATE_COLUMNS, TEMPLATE_SCHEMA, read_table, write_csv
+from ..sources.csv_files import write_csv
+from ..sources.tables import TEMPLATE_COLUMNS, TEMPLATE_SCHEMA, read_table
 from . import recipes
 from .template import require_columns, require_no_problems, template_columns, template_problems
 

@@ -63,29 +63,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the known tables with its explicit schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             null_values: tuple[str, ...] = ("", "NA", "N/A", "NaN", "nan", "null")) -> DataFrame:
-    """Headered CSV with RFC-4180 quoting (doubled quotes inside quoted cells).
-
-    Spark keeps markers such as ``NA`` as text, so the common null markers are mapped to
-    null explicitly.  Without a schema, types are inferred from the data.
-    """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    df = reader.csv(path)
-    from pyspark.sql import functions as F
-    exprs = []
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        if isinstance(f.dataType, T.StringType):
-            c = F.when(c.isin(*null_values), F.lit(None).cast("string")).otherwise(c)
-        exprs.append(c.alias(f.name))
-    return df.select(*exprs)
-
-
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
-    """Write a headered CSV folder with RFC-4180 quoting; returns the path."""
-    df.write.mode(mode).option("header", True).option("escape", '"').csv(path)
-    return path
