@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .joins import fitted_table
+
 
 def fill_constants(df: DataFrame, values: dict) -> DataFrame:
     """Replace nulls by fixed values per column."""
@@ -17,29 +19,29 @@ def fill_constants(df: DataFrame, values: dict) -> DataFrame:
 def mean_encoding(rows: DataFrame, train: DataFrame, key: str, label: str, out: str) -> DataFrame:
     """Unsmoothed training mean of ``label`` per ``key``; unseen keys take the overall training mean."""
     overall = train.select(F.avg(label)).scalar()
-    means = train.groupBy(key).agg(F.avg(label).alias("_m")).withColumnRenamed(key, "_k")
+    means = fitted_table(train.groupBy(key).agg(F.avg(label).alias("_m")).withColumnRenamed(key, "_k"), "value-means")
     j = rows.join(means, rows[key] == means["_k"], "left")
     return j.withColumn(out, F.coalesce(F.col("_m"), overall)).drop("_k", "_m")
 
 
-def modes(train: DataFrame, columns: list[str]) -> dict[str, DataFrame]:
-    """Most frequent non-null value per column, the smallest on a tie; one single-row frame per column.
+def modes(train: DataFrame, columns: list[str]) -> dict[str, str | None]:
+    """Most frequent non-null value per column as text, the smallest on a tie; null for a column without values.
 
-    Values are counted with a partial aggregation and the top value per column is picked
-    with a limit that Spark applies before the shuffle, so no column's values are
-    gathered in one task.
+    All columns are counted in one scan, and one row a column comes back.  The smallest of equally frequent
+    values is the one of the column's own order, so numbers compare as numbers.
     """
-    out = {}
-    for c in columns:
-        counts = train.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("_cnt"))
-        out[c] = counts.orderBy(F.col("_cnt").desc(), F.col(c).asc()).limit(1).select(F.col(c).alias("mode"))
-    return out
+    entries = [F.struct(F.lit(k).alias("k"), F.col(c).cast("string").alias("value"), (F.lit(None) if dict(train.dtypes)[c] == "string" else F.col(c)).cast("double").alias("number"))
+               for k, c in enumerate(columns)]
+    counts = train.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*").where("value IS NOT NULL").groupBy("k", "value", "number").agg(F.count(F.lit(1)).alias("n"))
+    best = counts.groupBy("k").agg(F.min(F.struct(-F.col("n"), "number", "value")).alias("best")).collect()
+    found = {r["k"]: r["best"]["value"] for r in best}
+    return {c: found.get(k) for k, c in enumerate(columns)}
 
 
 def mode_impute(rows: DataFrame, train: DataFrame, columns: list[str]) -> DataFrame:
     """Fill nulls with the training mode of each column."""
-    m = modes(train, columns)
-    return rows.withColumns({c: F.coalesce(F.col(c), m[c].select("mode").scalar()) for c in columns})
+    types = dict(rows.dtypes)
+    return rows.withColumns({c: F.coalesce(F.col(c), F.lit(m).cast(types[c])) for c, m in modes(train, columns).items()})
 
 
 def standardize(rows: DataFrame, train: DataFrame, columns: list[str]) -> DataFrame:

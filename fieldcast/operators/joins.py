@@ -1,4 +1,4 @@
-"""Join helpers: null-safe equi-joins and defaulted lookups."""
+"""Join helpers: null-safe equi-joins and tables of fitted values."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import written_table
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Equi-join on ``keys`` where null matches null; the right side's key columns are dropped."""
@@ -16,17 +18,20 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def lookup(rows: DataFrame, table: DataFrame, row_key, table_key: str, defaults: dict) -> DataFrame:
-    """Many-to-one left lookup of ``table`` by exact key; unmatched or null keys take ``defaults``.
+#: Rows of a fitted table up to which every executor gets a copy.
+BROADCAST_ROWS = 200_000
+
+
+def sized(table: DataFrame) -> DataFrame:
+    """A written table, marked for broadcast if it has no more than BROADCAST_ROWS rows."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
+def fitted_table(df: DataFrame, name: str) -> DataFrame:
+    """Write what was fitted (one row per value) once, and say how joins with it should go.
 
-    ``defaults`` maps each looked-up column to a Column or literal used when it is missing.
-    Spark's adaptive planner broadcasts the table when its measured size is small and
-    falls back to a shuffle join (with skew splitting) when it is not.
+    A table of up to BROADCAST_ROWS rows is broadcast, so the rows that look values up stay
+    where they are.  With a larger one they are joined by a shuffle, in which adaptive
+    execution splits the partitions of frequent values.
     """
-    cols = list(defaults)
-    t = table.select(F.col(table_key).alias("_lk"), *[F.col(c).alias(f"_lv_{c}") for c in cols])
-    key = F.col(row_key) if isinstance(row_key, str) else row_key
-    out = rows.join(t, key == t["_lk"], "left")
-    out = out.withColumns({c: F.coalesce(F.col(f"_lv_{c}"), d if hasattr(d, "_jc") else F.lit(d))
-                           for c, d in defaults.items()})
-    return out.drop("_lk", *[f"_lv_{c}" for c in cols])
+    return sized(written_table(df, name))

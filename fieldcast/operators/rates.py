@@ -2,8 +2,8 @@
 
 A smoothed rate shrinks a category's mean label toward the history-wide mean ``g``:
 ``(mean*n + g*k) / (n + k)``.  Rates are fitted as small DataFrames (one row per
-category value) and applied by left joins, never collected to the driver.  The global
-means are one-row scalar subqueries evaluated once per query.
+category value), written once and applied by left joins, never collected to the driver;
+only the global means are.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from .. import LABELS
 from ..functions.numeric import smoothed
+from .joins import fitted_table
 
 
 def short(label: str) -> str:
@@ -29,9 +30,9 @@ def base_rates_table(history: DataFrame, labels=LABELS, items: str = "topics") -
 
 
 def global_means(history: DataFrame, labels=LABELS) -> dict[str, Column]:
-    """Scalar-subquery columns ``{label: mean}``; Spark runs the one-row aggregate once."""
-    g = history.select(F.struct(*[F.avg(lab).alias(short(lab)) for lab in labels]).alias("g")).scalar()
-    return {lab: g.getField(short(lab)) for lab in labels}
+    """``{label: mean}`` as literals, from one aggregate; a label without values has a null mean."""
+    means = history.agg(*[F.avg(lab).alias(lab) for lab in labels]).first()
+    return {lab: F.lit(means[lab]).cast("double") for lab in labels}
 
 
 def fit_key_rates(history: DataFrame, keys: dict[str, str], g: dict[str, Column], labels=LABELS,
@@ -49,8 +50,8 @@ def fit_key_rates(history: DataFrame, keys: dict[str, str], g: dict[str, Column]
     stacked = stacked.select("_kv.level", "_kv.value", *labels).where(F.col("value").isNotNull())
     stats = stacked.groupBy("level", "value").agg(
         F.count(count_label).alias("n"), *[F.avg(lab).alias(f"m_{short(lab)}") for lab in labels])
-    return stats.select("level", "value", "n", *[
-        smoothed(F.col(f"m_{short(lab)}"), F.col("n"), g[lab], k).alias(f"rate_{short(lab)}") for lab in labels])
+    return fitted_table(stats.select("level", "value", "n", *[
+        smoothed(F.col(f"m_{short(lab)}"), F.col("n"), g[lab], k).alias(f"rate_{short(lab)}") for lab in labels]), "value-rates")
 
 
 def apply_key_rates(rows: DataFrame, rates: DataFrame, level: str, row_col: str, names: dict[str, str],
@@ -82,9 +83,9 @@ def fit_item_rates(history: DataFrame, items: str, g: dict[str, Column], labels=
             aggs.append(F.count(lab).alias(f"n_{short(lab)}"))
         aggs.append(F.avg(lab).alias(f"m_{short(lab)}"))
     stats = ex.groupBy("item").agg(*aggs)
-    return stats.select("item", *[
+    return fitted_table(stats.select("item", *[
         smoothed(F.col(f"m_{short(lab)}"), F.col("n") if shared_count else F.col(f"n_{short(lab)}"), g[lab], k)
-        .alias(f"rate_{short(lab)}") for lab in labels])
+        .alias(f"rate_{short(lab)}") for lab in labels]), "item-rates")
 
 
 def item_rate_summary(rows: DataFrame, rates: DataFrame, items: str, g: dict[str, Column], prefix: str,
@@ -132,7 +133,7 @@ def frequency_table(train: DataFrame, columns: list[str]) -> DataFrame:
                                               for c in columns])).alias("_kv")).select("_kv.level", "_kv.value")
     counts = stacked.where(F.col("value").isNotNull()).groupBy("level", "value").agg(F.count(F.lit(1)).alias("cnt"))
     totals = counts.groupBy("level").agg(F.sum("cnt").alias("total"))
-    return counts.join(totals, "level").select("level", "value", F.log1p(F.col("cnt") / F.col("total")).alias("freq"))
+    return fitted_table(counts.join(totals, "level").select("level", "value", F.log1p(F.col("cnt") / F.col("total")).alias("freq")), "value-frequencies")
 
 
 def apply_frequency(rows: DataFrame, freq: DataFrame, columns: list[str]) -> DataFrame:

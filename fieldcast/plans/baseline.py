@@ -7,14 +7,15 @@ to a class-balanced L2 logistic regression with inverse strength ``C``.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from dataclasses import dataclass
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import encoding, metrics
+from ..operators.indicators import indicator_rows, value_places
 from ..operators.learners import balanced_weight
 from ..operators.ranking import stratified_holdout
 from ..session import run_folder
@@ -25,34 +26,43 @@ LABEL = "adopted_within_07_days"
 INPUTS = [*SUMMARY_CATEGORIES, "belong_to_cooperative"]
 
 
-def fit_baseline(train: DataFrame, C: float = 1.0):
-    """Fit mode fills, one-hot encoding and the balanced logistic model; returns ``(modes_df_fn, model)``."""
-    filled = encoding.mode_impute(train, train, INPUTS)
-    data = filled.withColumn("belong_to_cooperative", F.col("belong_to_cooperative").cast("string"))
+@dataclass(frozen=True)
+class Baseline:
+    """The fitted fills, the place of every training level, and the model over them."""
+
+    fills: dict[str, str | None]
+    places: DataFrame
+    model: LogisticRegressionModel
+
+
+def _levels(fills: dict[str, str | None]) -> Column:
+    """Each input of a row as (factor, value), missing ones at their most frequent value."""
+    return F.array(*[F.struct(F.lit(c).alias("factor"), F.coalesce(F.col(c).cast("string"), F.lit(fills[c])).alias("value")) for c in INPUTS])
+
+
+def fit_baseline(train: DataFrame, C: float = 1.0) -> Baseline:
+    """Fit the fills, the one-hot places and the balanced logistic model."""
+    fills = encoding.modes(train, INPUTS)
+    places = value_places(train, _levels(fills))
+    data = indicator_rows(train, _levels(fills), places, [LABEL])
     data = data.withColumn("_w", balanced_weight(data, LABEL)).withColumn("_y", F.col(LABEL).cast("double"))
     total_w = data.select(F.sum("_w")).collect()[0][0]
-    stages = [StringIndexer(inputCols=INPUTS, outputCols=[f"{c}_ix" for c in INPUTS], handleInvalid="keep",
-                            stringOrderType="alphabetAsc"),
-              OneHotEncoder(inputCols=[f"{c}_ix" for c in INPUTS], outputCols=[f"{c}_oh" for c in INPUTS], dropLast=True,
-                            handleInvalid="keep"),
-              VectorAssembler(inputCols=[f"{c}_oh" for c in INPUTS], outputCol="features"),
-              LogisticRegression(featuresCol="features", labelCol="_y", weightCol="_w", regParam=1.0 / (C * total_w),
-                                 elasticNetParam=0.0, standardization=False, maxIter=300, tol=1e-10)]
-    return Pipeline(stages=stages).fit(data)
+    learner = LogisticRegression(featuresCol="features", labelCol="_y", weightCol="_w", regParam=1.0 / (C * total_w),
+                                 elasticNetParam=0.0, standardization=False, maxIter=300, tol=1e-10)
+    return Baseline(fills, places, learner.fit(data))
 
 
-def score_baseline(model, train: DataFrame, rows: DataFrame) -> DataFrame:
-    """Adds ``score``: the predicted probability of adoption within 7 days."""
-    filled = encoding.mode_impute(rows, train, INPUTS)
-    filled = filled.withColumn("belong_to_cooperative", F.col("belong_to_cooperative").cast("string"))
-    return model.transform(filled).withColumn("score", vector_to_array("probability")[1])
+def score_baseline(fitted: Baseline, rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """ID, ``keep`` and ``score``: the predicted probability of adoption within 7 days."""
+    data = indicator_rows(rows, _levels(fitted.fills), fitted.places, keep or [])
+    return fitted.model.transform(data).select("ID", *(keep or []), vector_to_array("probability")[1].alias("score"))
 
 
 def baseline_onehot_predictions(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Baseline probabilities for the summary test records, written as headered CSV."""
     train, test = read_table(spark, data_dir, "summary_train"), read_table(spark, data_dir, "summary_test")
     model = fit_baseline(train)
-    out = score_baseline(model, train, test).select("ID", F.col("score").alias("Target_AUC"), F.col("score").alias("Target_LogLoss"))
+    out = score_baseline(model, test).select("ID", F.col("score").alias("Target_AUC"), F.col("score").alias("Target_LogLoss"))
     path = out_path or run_folder(spark, "baseline-predictions")
     write_csv(out, path)
     return spark.read.option("header", True).schema("ID string, Target_AUC double, Target_LogLoss double").csv(path)
@@ -64,7 +74,7 @@ def baseline_holdout_metrics(spark: SparkSession, data_dir: str, seed: int = 42)
     split = stratified_holdout(train, "ID", LABEL, 0.2, seed)
     fit_rows, held = split.where(F.col("split") == "train"), split.where(F.col("split") == "validation")
     model = fit_baseline(fit_rows)
-    scored = score_baseline(model, fit_rows, held).select("ID", LABEL, "score")
+    scored = score_baseline(model, held, [LABEL])
     report = metrics.metric_report(scored, LABEL, "score", "ID")
     order = ["roc_auc", "average_precision", "recall_at_05", "recall_at_10", "recall_at_20", "log_loss", "prevalence"]
     return report.where(F.col("metric").isin(order))
