@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ..session import run_folder, written_table
 from .words import _LOWER, mix, slices, span_hashes, window_hashes, word_spans
 
-SHARDS = 4
+SHARDS = 3
 LONGEST = 4
 #: Slots of the table of frequent phrases, one byte each.
 SLOTS = 1 << 24

@@ -133,8 +133,8 @@ def test_collocations_match_a_plain_version(spark, monkeypatch, slots):
     # With 8 slots nearly every phrase is counted; the result is the same.
     monkeypatch.setattr(phrases, "SLOTS", slots)
     docs = corpus(spark)
-    rows = collocations(docs, min_count=12, top=400).collect()
-    assert {tuple(r) for r in rows} == plain_collocations(docs.select("lang", "text").collect(), 12, 400)
+    rows = collocations(docs, min_count=6, top=400).collect()
+    assert {tuple(r) for r in rows} == plain_collocations(docs.select("lang", "text").collect(), 6, 400)
     assert any(len(r.phrase.split(" ")) == 4 for r in rows)
 
 
