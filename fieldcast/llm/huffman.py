@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ranking import prefix_sums
-from ..session import run_folder
+from ..session import run_folder, written_table
 from .tokens import token_ids
 
 MAX_BITS = 16
@@ -149,6 +149,10 @@ def write_token_files(documents: DataFrame, path: str, end_id: int = 2, tokenize
     counts[found["token"]] = found["n"]
     lengths = code_lengths(counts)
     code = codes(lengths)
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    # The file of each block is known from its doc_id, so Spark need not pack a sample to find even ranges.
+    ranks = F.percentile_approx("doc_id", F.lit([k / parts for k in range(1, parts)] or [1.0]), F.lit(20 * parts))
+    bounds = np.unique(ids.agg(ranks).first()[0] or [0])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,12 +161,13 @@ def write_token_files(documents: DataFrame, path: str, end_id: int = 2, tokenize
                 raw = part.column("ids").to_pylist()
                 sizes = np.array([len(x) // 4 for x in raw])
                 payload, marks = encode(np.frombuffer(b"".join(raw), dtype="<u4"), sizes, lengths, code)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(marks, pa.list_(pa.int64())), pa.array(payload, pa.binary())],
-                                                 ["doc_id", "n_tokens", "checkpoints", "payload"])
+                # Missing ids come first.
+                file = np.searchsorted(bounds, part.column("doc_id").fill_null(np.iinfo(np.int64).min).to_numpy()).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(marks, pa.list_(pa.int64())), pa.array(payload, pa.binary()), pa.array(file)],
+                                                 ["doc_id", "n_tokens", "checkpoints", "payload", "file"])
 
-    blocks = ids.mapInArrow(pack, "doc_id long, n_tokens long, checkpoints array<long>, payload binary")
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    (blocks.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "n_tokens", "payload")
+    blocks = ids.mapInArrow(pack, "doc_id long, n_tokens long, checkpoints array<long>, payload binary, file int")
+    (blocks.repartitionById(len(bounds) + 1, "file").drop("file").sortWithinPartitions("doc_id", "n_tokens", "payload")
      .write.option("compression", "uncompressed").parquet(f"{path}/blocks"))
     spark.createDataFrame(pa.table({"token": pa.array(np.arange(len(lengths))), "bits": pa.array(lengths.astype(np.int32))})).coalesce(1).write.parquet(f"{path}/code")
 
@@ -195,6 +200,7 @@ def token_positions(ids: DataFrame) -> DataFrame:
             sums = [zlib.crc32(x.as_buffer()) for x in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_tokens"), pa.array(sums, pa.int64())], ["doc_id", "n_tokens", "ids_crc32"])
 
-    rows = ids.mapInArrow(checksum, "doc_id long, n_tokens long, ids_crc32 long")
+    # Written before they are ordered, so that the files are decoded once.
+    rows = written_table(ids.mapInArrow(checksum, "doc_id long, n_tokens long, ids_crc32 long"), "token-checksums")
     placed = prefix_sums(rows, ["doc_id", "n_tokens", "ids_crc32"], {"end": F.col("n_tokens")})
     return placed.select("doc_id", (F.col("end") - F.col("n_tokens")).alias("start"), "n_tokens", "ids_crc32")

@@ -3,8 +3,8 @@
 The tokenizer drops white space and never merges across it, so over words (runs of bytes
 without ASCII white space) it is a deterministic transducer with a single state between
 words: each word is a transition that emits a fixed list of ids.  Transitions are compiled
-with the tokenizers library when a word is first met and kept per Python worker, up to a
-bound.  A text may be cut anywhere: each piece becomes a state map (an open head, the
+with the tokenizers library when a word is first met and kept in one table per Python worker, up to a
+bound; counts and ids come from the same table.  A text may be cut anywhere: each piece becomes a state map (an open head, the
 count inside, an open tail), and state maps compose associatively, so a very long text is
 counted piece by piece with a scan over their maps.
 """
@@ -22,10 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-#: Transitions a worker remembers; beyond it the table starts afresh.
+#: Transitions, and bytes of words and ids, that a worker remembers; beyond either the table starts afresh.
 TRANSITIONS = 600_000
+TRANSITION_BYTES = 1 << 26
 #: Bytes of a text summarised by one state map.
 PIECE_BYTES = 1 << 20
+ID_BYTES = 4
 
 #: Marks that close a word and form a run of their own after letters.
 _MARKS = (b".", b",")
@@ -41,10 +43,14 @@ def tokenizer_text(path: str | None = None) -> str:
         return f.read()
 
 
+def _ids(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
+
+
 class Transducer(dict):
-    """Word -> what its transition emits, compiled on demand."""
+    """Word -> the ids its transition emits, as little-endian unsigned 32-bit integers, compiled on demand."""
 
-    def __init__(self, spec: str, emit: Callable):
+    def __init__(self, spec: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -53,12 +59,13 @@ class Transducer(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.merge = self.tokenizer.model.tokenize
-        self.emit = emit
+        self.held = 0
 
     def compile(self, words: set[bytes]) -> None:
         """Add the transitions of all words not yet known."""
         new = words.difference(self)
-        if len(self) + len(new) > TRANSITIONS:
+        if len(self) + len(new) > TRANSITIONS or self.held > TRANSITION_BYTES:
+            self.held = 0
             self.clear()
             new = words
         rest = []
@@ -85,21 +92,18 @@ class Transducer(dict):
         for k in range(0, len(rest), 50_000):
             part = rest[k : k + 50_000]
             encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.update((w, self.emit(e.ids)) for w, e in zip(part, encoded, strict=True))
+            self.update((w, _ids(e.ids)) for w, e in zip(part, encoded, strict=True))
+        self.held += sum(len(w) + len(self[w]) for w in new)
 
     def _merged(self, core: bytes):
         signs = core.decode() if core.isascii() else core.decode("latin-1").translate(_BYTE_SIGNS)
-        return self.emit([t.id for t in self.merge(signs)])
-
-
-def _ids(ids: list[int]) -> bytes:
-    return array("I", ids).tobytes()
+        return _ids([t.id for t in self.merge(signs)])
 
 
-@lru_cache(maxsize=2)
-def transducer(spec: str, emit: Callable) -> Transducer:
+@lru_cache(maxsize=1)
+def transducer(spec: str) -> Transducer:
     """One transducer per worker process, shared by its tasks."""
-    return Transducer(spec, emit)
+    return Transducer(spec)
 
 
 def state_map(piece: bytes, count: Callable[[list[bytes]], int]) -> tuple[bytes, int | None, bytes]:
@@ -132,7 +136,7 @@ def count_tokens(text: bytes, table: Transducer, piece_bytes: int = PIECE_BYTES)
 
     def count(words: list[bytes]) -> int:
         table.compile(set(words))
-        return sum(map(table.__getitem__, words))
+        return sum(map(len, map(table.__getitem__, words))) // ID_BYTES
 
     maps = (state_map(text[k : k + piece_bytes], count) for k in range(0, len(text), piece_bytes))
     head, inner, tail = reduce(lambda a, b: compose(a, b, count), maps, (b"", None, b""))
@@ -151,7 +155,7 @@ def text_sizes(rows: DataFrame, keys: list[str], tokenizer: str | None = None) -
     spec = tokenizer_text(tokenizer)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = transducer(spec, len)
+        table = transducer(spec)
         for batch in batches:
             n_bytes, n_tokens = [], []
             for _, texts in text_slices(batch):
@@ -159,7 +163,7 @@ def text_sizes(rows: DataFrame, keys: list[str], tokenizer: str | None = None) -
                 split = [t.split() if len(t) <= PIECE_BYTES else None for t in texts]
                 table.compile(set().union(*(w for w in split if w)))
                 known = table.__getitem__
-                short = [sum(map(known, w)) if w is not None else None for w in split]
+                short = [sum(map(len, map(known, w))) // ID_BYTES if w is not None else None for w in split]
                 n_tokens += [count_tokens(t, table) if n is None else n for n, t in zip(short, texts, strict=True)]
             yield pa.RecordBatch.from_arrays([*map(batch.column, keys), pa.array(n_bytes, pa.int64()), pa.array(n_tokens, pa.int64())],
                                              [*keys, "n_bytes", "n_tokens"])
@@ -189,7 +193,7 @@ def token_ids(documents: DataFrame, end_id: int, tokenizer: str | None = None) -
     names = ["doc_id", "ids", "is_count"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = transducer(spec, _ids)
+        table = transducer(spec)
         total = np.zeros(1, dtype=np.int64)
         for batch in batches:
             for first, texts in text_slices(batch):

@@ -33,7 +33,7 @@ def test_token_counts(documents, expected):
 
 
 def test_pieces_compose(expected):
-    table = tokens.transducer(tokens.tokenizer_text(), len)
+    table = tokens.transducer(tokens.tokenizer_text())
     for size in (64, 1000):
         assert [tokens.count_tokens((t or "").encode(), table, size) for t in TEXTS] == [len(i) for i in expected]
 
