@@ -143,21 +143,22 @@ def probabilities(data: np.ndarray, offsets: np.ndarray, model: dict[str, np.nda
     return total / np.maximum(sizes, 1)[:, None]
 
 
-def learned_languages(labelled: DataFrame, per_language: int = 400, seed: int = 0) -> tuple[list[str], dict[str, np.ndarray]]:
+def learned_languages(labelled: DataFrame, per_language: int = 400, seed: int = 0, piece: int = 1000) -> tuple[list[str], dict[str, np.ndarray]]:
     """Languages and network learned from (doc_id, text, lang).
 
     ``per_language`` bounds the texts taken of each language (the first by a hash of
-    doc_id), and 1,000 characters from a hashed place bound what is taken of each.  Rows
-    with a null text or language, or without a letter, teach nothing.
+    doc_id), and ``piece`` characters from a hashed place bound what is taken of each.  Rows
+    with a null text or language, or without a letter, teach nothing; without any others
+    no language is learned.
     """
     usable = labelled.where(F.col("lang").isNotNull() & has_letter(F.col("text")))
     h = F.xxhash64(F.lit(seed), "doc_id")
-    start = F.pmod(h, F.greatest(F.char_length("text") - 1000, F.lit(1))).cast("int") + 1
-    pieces = usable.select("lang", h.alias("h"), F.substring("text", start, F.lit(1000)).alias("piece"))
+    start = F.pmod(h, F.greatest(F.char_length("text") - piece, F.lit(1))).cast("int") + 1
+    pieces = usable.select("lang", h.alias("h"), F.substring("text", start, F.lit(piece)).alias("piece"))
     nth = F.row_number().over(Window.partitionBy("lang").orderBy("h", "piece"))
     sample = pieces.withColumn("nth", nth).where(F.col("nth") <= per_language).toPandas().sort_values(["lang", "nth"])
     if not len(sample):
-        raise ValueError("no labelled text to learn from")
+        return [], {}
     languages = sorted(sample["lang"].unique())
     labels = sample["lang"].map(languages.index).to_numpy()
     return languages, train([p.encode() for p in sample["piece"]], labels, len(languages), seed=seed)
@@ -171,9 +172,12 @@ def has_letter(text: Column) -> Column:
 def identify(documents: DataFrame, languages: list[str], model: dict[str, np.ndarray]) -> DataFrame:
     """(doc_id, lang_pred, score) from whole texts; ``und`` with score 0 for null texts and those without a letter.
 
+    Without a learned language every text is ``und``.
     Needs doc_id and text; other columns are ignored; repeated rows are judged each; an
     empty table gives no rows.
     """
+    if not languages:
+        return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

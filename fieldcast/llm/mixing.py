@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.joins import fitted_table
 from ..operators.ranking import prefix_sums
 from ..session import checkpoint, written_table
 from .tokens import text_sizes
@@ -100,13 +101,14 @@ def mixed(documents: DataFrame, max_repeats: float | None = None, min_entropy: f
     sizes = text_sizes(documents.select(name.alias("source"), h.alias("h"), "text"), ["source", "h"])
     sizes = written_table(sizes.select("source", "h", F.greatest("n_tokens", F.lit(1)).alias("tokens")), "text-sizes")
     mix = temperature_mix(sizes.groupBy("source").agg(F.sum("tokens").alias("tokens")), max_repeats, min_entropy, budget)
-    sources = checkpoint(mix.sources.select("source", "budget", F.col("tokens").alias("held"), F.greatest(F.ceil(F.col("tokens") / block_tokens), F.lit(MIN_BLOCKS)).alias("n_blocks")))
+    # Few sources and blocks are sent to the rows; rows of a large source then stay where they are.
+    sources = fitted_table(mix.sources.select("source", "budget", F.col("tokens").alias("held"), F.greatest(F.ceil(F.col("tokens") / block_tokens), F.lit(MIN_BLOCKS)).alias("n_blocks")), "mixed-sources")
     placed = lambda rows: rows.join(sources.select("source", "n_blocks"), "source").withColumn("block", F.pmod("h", "n_blocks"))
     blocks = placed(sizes).groupBy("source", "block").agg(F.sum("tokens").alias("tokens")).join(sources, "source")
     epochs = blocks.withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("budget") - 1) / F.col("held")))))
     order = ["epoch", F.xxhash64(F.lit(seed), "source", "epoch", "block"), "block"]
     taken = prefix_sums(epochs, order, {"end": F.col("tokens")}, ["source"])
     taken = taken.withColumn("start", F.col("end") - F.col("tokens")).where("start < budget")
-    slots = taken.select("source", "block", "epoch", (F.col("start") / F.col("budget")).alias("slot"))
+    slots = fitted_table(taken.select("source", "block", "epoch", (F.col("start") / F.col("budget")).alias("slot")), "mixed-blocks")
     keyed = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"), name.alias("source"), h.alias("h"))
     return placed(keyed).join(slots, ["source", "block"]).select("row", "epoch", "block", "slot")

@@ -73,7 +73,8 @@ def quality_posteriors(documents: DataFrame, labels: DataFrame, host: Column, pa
     """
     keyed = documents.select(F.col("doc_id"), "text", F.coalesce(F.concat(F.lit("="), host.cast("string")), F.lit("null")).alias("host"), F.coalesce(F.concat(F.lit("="), path.cast("string")), F.lit("null")).alias("path"))
     measured = written_table(measures(keyed, ["doc_id", "host", "path"]), "text-measures")
-    judge = evidence_model(measured.join(labels.select("doc_id", "quality").dropna().dropDuplicates(["doc_id"]), "doc_id"))
+    silent = lambda df: df.withColumn("evidence", F.lit(0.0))
+    judge = silent if measured.isEmpty() else evidence_model(measured.join(labels.select("doc_id", "quality").dropna().dropDuplicates(["doc_id"]), "doc_id"))
     judged = judge(measured).select("doc_id", "host", "path", "evidence")
     soft = 1 / (1 + F.exp(-F.col("evidence")))
     paths = written_table(judged.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"), F.sum(soft).alias("good")), "path-sums")

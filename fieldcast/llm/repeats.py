@@ -52,6 +52,11 @@ class Passages:
     earlier: bool
     settle: Callable[[pa.Table, Passages], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
+    def __post_init__(self):
+        # Runs of windows are packed into ten bits.
+        if self.window - self.gram + 1 > 1023:
+            raise ValueError(f"a passage of {self.window} symbols is too long; {self.gram + 1022} is the most")
+
 
 def gram_hashes(values: np.ndarray, size: int) -> np.ndarray:
     """Hash of the ``size`` values from each position on; each step joins two shorter runs of equal length or adds one value."""
@@ -237,13 +242,15 @@ def without_rejected(documents: DataFrame, rejected: Callable[[DataFrame], DataF
     doc_id, missing ids last, so every row is judged by its own text.
     """
     columns = documents.columns
+    # A name may hold dots and quotes of its own.
+    quoted = {c: F.col("`" + c.replace("`", "``") + "`") for c in columns}
     if ids_are_unique(documents):
-        return documents.join(rejected(documents).select("doc_id").distinct(), "doc_id", "left_anti").select(*columns)
-    rest = [c for c in columns if c != "doc_id"]
+        return documents.join(rejected(documents).select("doc_id").distinct(), "doc_id", "left_anti").select(*quoted.values())
+    rest = [quoted[c] for c in columns if c != "doc_id"]
     placed = documents.orderBy(F.col("doc_id").asc_nulls_last(), "text").select(*rest, F.col("doc_id").alias("_given_id"), F.monotonically_increasing_id().alias("doc_id"))
     placed = written_table(placed, "placed-documents")
     kept = placed.join(rejected(placed).select("doc_id").distinct(), "doc_id", "left_anti")
-    return kept.select(*[F.col("_given_id").alias(c) if c == "doc_id" else F.col(c) for c in columns])
+    return kept.select(*[F.col("_given_id").alias(c) if c == "doc_id" else quoted[c] for c in columns])
 
 
 def repeated_windows(rows: DataFrame, what: Passages) -> DataFrame:
