@@ -13,20 +13,26 @@ from pyspark.sql import functions as F
 from fieldcast.llm.decontaminate import without_items
 from fieldcast.llm.huffman import read_token_files, token_positions, write_token_files
 from fieldcast.llm.jaccard import near_duplicates
-from fieldcast.llm.language import identify, learned_languages
+from fieldcast.llm.language import has_letter, identify, learned_languages
 from fieldcast.llm.mixing import mixed
 from fieldcast.llm.queries import table
 from fieldcast.llm.repeats import ids_are_unique, without_rejected
 from fieldcast.session import run_folder, written_table
 
-#: Mean probability of the best language below which a text counts as in none of them.
-UNCLEAR = 0.35
+#: A text counts as in none of the languages if its best one lies within this part of the way from chance to certainty.
+UNCLEAR = 2 / 15
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those that read like none of the languages learned from their labels."""
+    """Drop documents without a letter, and those that read like none of the languages learned from their labels.
+
+    With fewer than two languages there is nothing to tell apart, and only the letters count.
+    """
     languages, model = learned_languages(docs)
-    unclear = (F.col("lang_pred") == "und") | (F.col("score") < UNCLEAR)
+    if len(languages) < 2:
+        return docs.where(has_letter(F.col("text")))
+    chance = 1 / len(languages)
+    unclear = (F.col("lang_pred") == "und") | (F.col("score") < chance + UNCLEAR * (1 - chance))
     return without_rejected(docs, lambda rows: identify(rows, languages, model).where(unclear))
 
 
