@@ -11,10 +11,12 @@ counted piece by piece with a scan over their maps.
 
 from __future__ import annotations
 
+import gc
 import os
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache, reduce
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -61,13 +63,13 @@ class Transducer(dict):
         self.merge = self.tokenizer.model.tokenize
         self.held = 0
 
-    def compile(self, words: set[bytes]) -> None:
+    def compile(self, texts: list[list[bytes]]) -> None:
         """Add the transitions of all words not yet known."""
-        new = words.difference(self)
+        new = set(filterfalse(self.__contains__, chain.from_iterable(texts)))
         if len(self) + len(new) > TRANSITIONS or self.held > TRANSITION_BYTES:
             self.held = 0
             self.clear()
-            new = words
+            new = set(chain.from_iterable(texts))
         rest = []
         for word in new:
             core = word[:-1] if word[-1:] in _MARKS and len(word) > 1 else word
@@ -103,6 +105,8 @@ class Transducer(dict):
 @lru_cache(maxsize=1)
 def transducer(spec: str) -> Transducer:
     """One transducer per worker process, shared by its tasks."""
+    # Encoding makes millions of short-lived lists; looking for cycles among them every few thousand takes a tenth of the time.
+    gc.set_threshold(200_000, 20, 20)
     return Transducer(spec)
 
 
@@ -135,7 +139,7 @@ def count_tokens(text: bytes, table: Transducer, piece_bytes: int = PIECE_BYTES)
     """Tokens of a whole text, by composing the state maps of its pieces."""
 
     def count(words: list[bytes]) -> int:
-        table.compile(set(words))
+        table.compile([words])
         return sum(map(len, map(table.__getitem__, words))) // ID_BYTES
 
     maps = (state_map(text[k : k + piece_bytes], count) for k in range(0, len(text), piece_bytes))
@@ -161,7 +165,7 @@ def text_sizes(rows: DataFrame, keys: list[str], tokenizer: str | None = None) -
             for _, texts in text_slices(batch):
                 n_bytes += map(len, texts)
                 split = [t.split() if len(t) <= PIECE_BYTES else None for t in texts]
-                table.compile(set().union(*(w for w in split if w)))
+                table.compile([w for w in split if w])
                 known = table.__getitem__
                 short = [sum(map(len, map(known, w))) // ID_BYTES if w is not None else None for w in split]
                 n_tokens += [count_tokens(t, table) if n is None else n for n, t in zip(short, texts, strict=True)]
@@ -198,7 +202,7 @@ def token_ids(documents: DataFrame, end_id: int, tokenizer: str | None = None) -
         for batch in batches:
             for first, texts in text_slices(batch):
                 split = [t.split() for t in texts]
-                table.compile(set().union(*split))
+                table.compile(split)
                 known = table.__getitem__
                 ids = [b"".join(map(known, words)) + end for words in split]
                 found = np.bincount(np.frombuffer(b"".join(ids), dtype="<u4"), minlength=len(total))
