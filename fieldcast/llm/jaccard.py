@@ -291,7 +291,9 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     open_lists = written_table(placed.join(split, "shingle"), "shingle-open-lists")
     x = open_lists.select("shingle", F.col("name").alias("x"), F.col("n").alias("nx"), F.col("component").alias("cx"))
     y = open_lists.select("shingle", F.col("name").alias("y"), F.col("n").alias("ny"), F.col("component").alias("cy"))
-    more = similar(possible(x.join(y, "shingle").where("cx < cy")).select("a", "b"), rows, percent)
+    # Sets of too different sizes are never similar, so they need not even meet.
+    alike = F.least("nx", "ny").cast("long") * 100 >= F.greatest("nx", "ny").cast("long") * percent
+    more = similar(possible(x.join(y, "shingle").where((F.col("cx") < F.col("cy")) & alike)).select("a", "b"), rows, percent)
     found = components(links.unionByName(more))
     # Documents with equal sets share their set's component.
     by_name = sets.select("name", "doc_id").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("name", F.coalesce("component", "doc_id").alias("component"))
