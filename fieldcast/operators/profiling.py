@@ -70,16 +70,6 @@ def histograms_by_class(df: DataFrame, columns: list[str], label: str, bins: int
                       F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"))
 
 
-def pearson(a: str, b: str):
-    """Pearson correlation on pairwise-complete rows; null for fewer than two rows or zero variance."""
-    sxy = F.regr_sxy(F.col(b).cast("double"), F.col(a).cast("double"))
-    sxx = F.regr_sxx(F.col(b).cast("double"), F.col(a).cast("double"))
-    syy = F.regr_syy(F.col(b).cast("double"), F.col(a).cast("double"))
-    n = F.regr_count(F.col(b).cast("double"), F.col(a).cast("double"))
-    r = F.try_divide(sxy, F.sqrt(sxx * syy))
-    return F.when((n >= 2) & (sxx > 0) & (syy > 0), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
-
-
 def _pair_stats(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
     """``(column_a, column_b, corr)`` per listed pair, as rows of one grouped aggregation."""
     stacked = df.select(F.explode(F.array(*[

@@ -203,3 +203,21 @@ def ward_gap(history: DataFrame) -> DataFrame:
 def ward_adoption_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each ward's adoption rates lie above or below its county's, for spotting wards that lag."""
     return ward_gap(_history(spark, data_dir))
+
+
+def followup_by_first_topic(history: DataFrame, days: int = 90) -> DataFrame:
+    """Per topic of farmers' first training day: farmers, and those who attended again within ``days`` days.
+
+    All topics of the first day count, each once a farmer.  A farmer is reduced to their
+    distinct days first, so their copies and their many attendances of a day weigh nothing.
+    """
+    daily = history.where("farmer_name IS NOT NULL AND day IS NOT NULL").groupBy("farmer_name", "day").agg(F.array_distinct(F.flatten(F.collect_set("topics"))).alias("topics"))
+    farmers = daily.groupBy("farmer_name").agg(F.min(F.struct("day", "topics")).alias("first"), F.sort_array(F.collect_list("day")).alias("days"))
+    again = F.coalesce(F.datediff(F.get("days", 1), F.get("days", 0)) <= days, F.lit(False))
+    out = farmers.select(F.explode("first.topics").alias("topic"), again.alias("again")).groupBy("topic").agg(F.count(F.lit(1)).alias("farmers"), F.count_if("again").alias("returned"))
+    return out.withColumn("return_share", F.col("returned") / F.col("farmers"))
+
+
+def first_topic_followup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which first topics keep farmers coming: the share that attends again within 90 days."""
+    return followup_by_first_topic(_dated_history(spark, data_dir))

@@ -8,8 +8,7 @@ predict.  ``Target_h_LogLoss`` is the calibrated probability and ``Target_h_AUC`
 learners' mean average rank over the scored rows divided by its largest value, both
 clipped to ``[1e-6, 1 - 1e-6]``.  Horizons are independent.
 
-Tree counts: each learner is capped at ``DEFAULT_MAX_TREES`` trees unless ``max_trees``
-says otherwise (``None`` runs the full presets of 1,200-2,000 trees).
+Learners have 1,200 to 2,000 trees, so a stack takes hours; ``max_trees`` caps them for a trial.
 """
 
 from __future__ import annotations
