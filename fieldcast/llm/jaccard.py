@@ -11,6 +11,8 @@ inverted lists out of the search:
    a large group of near copies needs about one comparison a member;
 4. the links found so far form components; only sets of different components that still
    meet in a list are compared with each other, so no link between different texts is lost.
+   Each list is searched inside one task, by sketches that bound how far two sets differ,
+   so a passage that many texts share does not turn into a table of all their pairs.
 
 How often two sets meet bounds their overlap, which rules most pairs out without their
 texts.  The others are compared in full by a DivideSkip search: short lists are merged
@@ -42,6 +44,10 @@ FREQUENT = 1 / 5000
 BROADCAST_IDS = 500_000
 #: Texts on either side of a group that are compared in one go.
 BLOCK = 400
+#: Members of a list that are compared with each other in one go; longer lists are split into blocks.
+LIST_BLOCK = 4000
+#: 64-bit words of a set's sketch.
+SKETCH = 16
 _RARE = np.uint64(1) << np.uint64(62)
 
 
@@ -75,14 +81,26 @@ def set_names(row: np.ndarray, hashes: np.ndarray, n_rows: int) -> tuple[np.ndar
     return sizes, mix(total[ends] - total[ends - sizes] + sizes.astype(np.uint64)).view(np.int64)
 
 
+def set_sketches(row: np.ndarray, hashes: np.ndarray, n_rows: int) -> np.ndarray:
+    """For each row a sketch of its set: every shingle flips one bit.
+
+    Two sketches differ in at most as many bits as there are shingles in only one of the sets.
+    """
+    bit = hashes % np.uint64(64 * SKETCH)
+    out = np.zeros(n_rows * SKETCH, dtype=np.uint64)
+    np.bitwise_xor.at(out, row * SKETCH + (bit >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bit & np.uint64(63)))
+    return out.reshape(n_rows, SKETCH)
+
+
 def _surveyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen, n_docs = [], 0
-    names = ["doc_id", "name", "n", "times"]
+    names = ["doc_id", "name", "n", "times", "sketch"]
     for batch in batches:
         for first, data, offsets in slices(batch.column("text")):
             row, hashes = shingle_sets(data, offsets)
             sizes, name = set_names(row, hashes, len(offsets) - 1)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(sizes)), pa.array(name), pa.array(sizes.astype(np.int32)), pa.nulls(len(sizes), pa.int32())], names)
+            sketch = pa.FixedSizeBinaryArray.from_buffers(pa.binary(8 * SKETCH), len(sizes), [None, pa.py_buffer(set_sketches(row, hashes, len(sizes)))])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(sizes)), pa.array(name), pa.array(sizes.astype(np.int32)), pa.nulls(len(sizes), pa.int32()), sketch.cast(pa.binary())], names)
             seen.append(hashes)
             n_docs += len(sizes)
         if sum(map(len, seen)) > 4_000_000:
@@ -97,7 +115,7 @@ def _frequent(seen: list[np.ndarray], n_docs: int, names: list[str]) -> pa.Recor
     shingle, times = np.unique(np.concatenate(seen), return_counts=True)
     many = times >= max(4, FREQUENT * n_docs)
     n = int(many.sum())
-    return pa.RecordBatch.from_arrays([pa.nulls(n, pa.int64()), pa.array(shingle[many].view(np.int64)), pa.nulls(n, pa.int32()), pa.array(times[many].astype(np.int32))], names)
+    return pa.RecordBatch.from_arrays([pa.nulls(n, pa.int64()), pa.array(shingle[many].view(np.int64)), pa.nulls(n, pa.int32()), pa.array(times[many].astype(np.int32)), pa.nulls(n, pa.binary())], names)
 
 
 def first_shingles(n: np.ndarray, percent: int) -> np.ndarray:
@@ -154,6 +172,45 @@ def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from out.to_batches(50_000)
 
 
+def _met(percent: int):
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pairs of sets (x, y) from different components that meet in a list and may be similar by their sketches."""
+        held = list(batches)
+        if not held:
+            return
+        table = pa.Table.from_batches(held)
+        shingle, low, high, n = (table[c].to_numpy() for c in ("shingle", "low", "high", "n"))
+        order = np.lexsort((n, high, low, shingle))
+        shingle, low, high, n = shingle[order], low[order], high[order], n[order].astype(np.int64)
+        name, component, block = (table[c].to_numpy()[order] for c in ("name", "component", "block"))
+        sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype=np.uint64).reshape(-1, SKETCH)[order]
+        last = np.ones(len(n), dtype=bool)
+        last[:-1] = (shingle[1:] != shingle[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])
+        ends = np.flatnonzero(last) + 1
+        end = np.repeat(ends, np.diff(ends, prepend=0))
+        # Compare every member with the next one of its list, then with the one after that, and so on.
+        # Lists ascend by size, so a member is through once the other set is too large.
+        x, step = np.arange(len(n)), 0
+        while len(x):
+            step += 1
+            x = x[x + step < end[x]]
+            x = x[n[x] * 100 >= n[x + step] * percent]
+            y = x + step
+            new = (component[x] != component[y]) & ((low[x] == high[x]) | (block[x] != block[y]))
+            a, b = x[new], y[new]
+            apart = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64)
+            total = n[a] + n[b]
+            # The overlap is at most (total - apart) / 2.
+            near = (100 + percent) * (total - apart) >= 2 * percent * total
+            a, b = a[near], b[near]
+            if len(a):
+                swap = name[a] > name[b]
+                a, b = np.where(swap, b, a), np.where(swap, a, b)
+                yield pa.RecordBatch.from_arrays([pa.array(name[a]), pa.array(name[b]), pa.array(n[a].astype(np.int32)), pa.array(n[b].astype(np.int32))], ["x", "y", "nx", "ny"])
+
+    return meet
+
+
 def divide_skip(query: list[int], lists: dict[int, list[int]], least: int) -> dict[int, int]:
     """How many of the query's inverted lists hold each id, for all ids in at least ``least`` of them.
 
@@ -245,8 +302,8 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     spark = documents.sparkSession
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     rows = one_per_id(documents)
-    survey = written_table(rows.mapInArrow(_surveyed, "doc_id long, name long, n int, times int"), "shingle-survey")
-    docs = survey.where("doc_id IS NOT NULL").select("doc_id", "name", "n")
+    survey = written_table(rows.mapInArrow(_surveyed, "doc_id long, name long, n int, times int, sketch binary"), "shingle-survey")
+    docs = survey.where("doc_id IS NOT NULL").select("doc_id", "name", "n", "sketch")
     count = docs.count()
     often = survey.where("doc_id IS NULL").groupBy("name").agg(F.sum("times").alias("times")).where(F.col("times") >= max(30, FREQUENT * count))
     frequent = np.sort(often.select("name").toPandas()["name"].to_numpy(dtype=np.int64)).view(np.uint64)
@@ -286,14 +343,16 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     others = labelled(labelled(led, "a", "ca"), "b", "cb").where("ca <> cb").select("a", "b")
     links = links.unionByName(written_table(similar(others, rows, percent), "shingle-links"))
     joined = components(links)
-    placed = labelled(shared.select("shingle", "name", "n").join(sets.select("name", "doc_id"), "name"), "doc_id", "component").select("shingle", "name", "n", "component")
-    split = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
-    open_lists = written_table(placed.join(split, "shingle"), "shingle-open-lists")
-    x = open_lists.select("shingle", F.col("name").alias("x"), F.col("n").alias("nx"), F.col("component").alias("cx"))
-    y = open_lists.select("shingle", F.col("name").alias("y"), F.col("n").alias("ny"), F.col("component").alias("cy"))
-    # Sets of too different sizes are never similar, so they need not even meet.
-    alike = F.least("nx", "ny").cast("long") * 100 >= F.greatest("nx", "ny").cast("long") * percent
-    more = similar(possible(x.join(y, "shingle").where((F.col("cx") < F.col("cy")) & alike)).select("a", "b"), rows, percent)
+    placed = labelled(shared.select("shingle", "name", "n", "size").join(sets.select("name", "doc_id"), "name"), "doc_id", "component")
+    split = placed.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("shingle")
+    # Every two blocks of a long list meet in one place, and so does each block with itself.
+    blocks = F.ceil(F.col("size") / LIST_BLOCK).cast("int")
+    dealt = (placed.join(split, "shingle").withColumn("block", F.pmod(F.xxhash64("name"), blocks).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+             .join(docs.select("doc_id", "sketch"), "doc_id")
+             .select("shingle", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "name", "n", "component", "sketch"))
+    met = dealt.repartition(parts, "shingle", "low", "high").mapInArrow(_met(percent), "x long, y long, nx int, ny int")
+    more = similar(possible(met).select("a", "b"), rows, percent)
     found = components(links.unionByName(more))
     # Documents with equal sets share their set's component.
     by_name = sets.select("name", "doc_id").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("name", F.coalesce("component", "doc_id").alias("component"))

@@ -3,9 +3,11 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from fieldcast.llm.jaccard import divide_skip, near_duplicates
+from fieldcast.llm import jaccard
+from fieldcast.llm.jaccard import divide_skip, near_duplicates, set_sketches
 from fieldcast.llm.substrings import SuffixAutomaton, without_earlier_passages
 from fieldcast.llm.suffixes import without_repeated_strings
 
@@ -58,7 +60,9 @@ def test_repeated_strings(documents, texts, length):
         assert row.n_spans == sum(m and (i == 0 or not marks[i - 1]) for i, m in enumerate(marks))
 
 
-def test_near_duplicates(documents, texts):
+@pytest.mark.parametrize("list_block", [4000, 3])
+def test_near_duplicates(documents, texts, list_block, monkeypatch):
+    monkeypatch.setattr(jaccard, "LIST_BLOCK", list_block)
     sets = {}
     for k, t in texts.items():
         w = (t or "").encode().lower().split()
@@ -95,3 +99,14 @@ def test_divide_skip_counts():
     for least in (1, 4, 12):
         times = Counter(k for entries in lists.values() for k in entries)
         assert divide_skip(list(lists), lists, least) == {k: n for k, n in times.items() if n >= least}
+
+
+def test_sketches_differ_in_no_more_bits_than_their_sets():
+    pick = random.Random(5)
+    sets = [set(pick.sample(range(5000), pick.randint(0, 900))) for _ in range(30)]
+    sets += [s ^ set(pick.sample(range(5000), 40)) for s in sets]
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    sketches = set_sketches(row, np.array([x for s in sets for x in s], dtype=np.uint64), len(sets))
+    for a in range(len(sets)):
+        for b in range(a):
+            assert np.bitwise_count(sketches[a] ^ sketches[b]).sum() <= len(sets[a] ^ sets[b])
