@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from .. import LABELS
 from ..functions.dates import parse_day
+from ..functions.lists import parse_list
 from ..operators.joins import join_null_safe
 from ..session import run_folder, written_table
 from ..sources.tables import read_table
 
+#: Columns whose mix of values is compared: one value a row, or a list of names.
+VALUE_FEATURES = ["gender", "age", "registration", "belong_to_cooperative", "has_topic_trained_on", "county", "subcounty", "ward", "group_name"]
+LIST_FEATURES = ["trainer", "topics_list"]
 TABLES = {"prior": "prior_attendance", "train": "train_attendance", "test": "test_attendance"}
 
 
@@ -66,3 +70,33 @@ def attendance_quality_check(spark: SparkSession, data_dir: str, out_dir: str |
     """Every problem of the three attendance tables; clean and quarantined records are written beside."""
     tables = {split: read_table(spark, data_dir, name) for split, name in TABLES.items()}
     return screen_attendance(tables, out_dir or run_folder(spark, "screened-attendance"))
+
+
+def value_drift(train: DataFrame, test: DataFrame) -> DataFrame:
+    """(feature, value, train_share, test_share, drift): how the mix of each feature's values differs between two tables.
+
+    A row gives one value, or each distinct name of a list; null and an empty list count
+    as the value null.  Drift is half the sum of the absolute differences of the shares:
+    0 for equal mixes, 1 without a common value.  A value missing from a table, or any value
+    of an empty one, has the share 0.
+    """
+    def values(table: DataFrame, of_test: int) -> DataFrame:
+        names = lambda c: F.when(F.size(parse_list(c)) > 0, F.array_distinct(parse_list(c))).otherwise(F.array(F.lit(None).cast("string")))
+        given = {c: F.array(F.col(c).cast("string")) for c in VALUE_FEATURES} | {c: names(c) for c in LIST_FEATURES}
+        named = lambda c, v: F.transform(v, lambda x: F.struct(F.lit(c).alias("feature"), x.alias("value")))
+        pairs = F.flatten(F.array(*[named(c, v) for c, v in given.items()]))
+        return table.select(F.explode(pairs).alias("v")).select("v.*", F.lit(of_test).alias("of_test"))
+
+    counts = values(train, 0).unionByName(values(test, 1)).groupBy("feature", "value").agg(F.count_if(F.col("of_test") == 0).alias("n_train"), F.count_if(F.col("of_test") == 1).alias("n_test"))
+    counts = written_table(counts, "value-counts")
+    totals = counts.groupBy("feature").agg(F.sum("n_train").alias("all_train"), F.sum("n_test").alias("all_test"))
+    share = lambda split: F.coalesce(F.try_divide(F.col(f"n_{split}").cast("double"), F.col(f"all_{split}")), F.lit(0.0)).alias(f"{split}_share")
+    # One row a feature: eleven rows at most.
+    shares = counts.join(F.broadcast(totals), "feature").select("feature", "value", share("train"), share("test"))
+    drift = shares.groupBy("feature").agg((F.sum(F.abs(F.col("train_share") - F.col("test_share"))) / 2).alias("drift"))
+    return shares.join(F.broadcast(drift), "feature")
+
+
+def scoring_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the attendances to score differ from those that models learn from."""
+    return value_drift(read_table(spark, data_dir, TABLES["train"]), read_table(spark, data_dir, TABLES["test"]))
