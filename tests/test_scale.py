@@ -1,8 +1,13 @@
 """How the work of the jobs is dealt to tasks, on rows made up for the test."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from fieldcast.operators import history
+from fieldcast.operators import history, text
+
+
+def plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 def test_pairs_of_one_busy_farmer_are_made_by_several_tasks(spark):
@@ -23,3 +28,16 @@ def test_pairs_of_one_busy_farmer_are_made_by_several_tasks(spark):
     assert len(pairs) == len(expected) and {(p.ID, p.history_ID) for p in pairs} == expected
     busy = [p.task for p in pairs if not quiet(int(p.ID))]
     assert max(busy.count(t) for t in set(busy)) < 0.6 * len(busy)
+
+
+@pytest.mark.parametrize("job", [text.tfidf_weights, text.tfidf_row_stats])
+def test_term_weights_are_found_where_the_row_lies(spark, job):
+    rows = spark.createDataFrame([("1", "milk feed milk"), ("2", ""), ("3", None)], "ID string, t string")
+    terms = spark.createDataFrame([("milk", 2.0), ("feed milk", 3.0)], "term string, idf double")
+    found = job(rows, terms, "ID", "t", [])
+    assert "Exchange" not in plan(found)
+    got = {tuple(round(x, 6) if isinstance(x, float) else x for x in r) for r in found.collect()}
+    if job is text.tfidf_weights:
+        assert got == {("1", "milk", 0.8), ("1", "feed milk", 0.6)}
+    else:
+        assert got == {("1", 1.4, 0.8, 0.7), ("2", 0.0, 0.0, 0.0), ("3", 0.0, 0.0, 0.0)}
