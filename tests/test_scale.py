@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldcast.operators import history, text
+from fieldcast.plans import farmers
 from fieldcast.sources.tables import PRIOR_SCHEMA
 from fieldcast.streaming import history as sh
 
@@ -15,6 +16,13 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_shortened_names_are_not_sent_to_every_machine(spark):
+    names = spark.createDataFrame([("ann wanjiku", 1), ("ann wanjku", 2)], "plain string, id long")
+    met = farmers._sharing(names, names)
+    assert "Broadcast" not in plan(met)
+    assert {tuple(r) for r in met.collect()} == {(1, 1), (1, 2), (2, 1), (2, 2)}
+
+
 @pytest.mark.parametrize("start", [sh.start_daily_attendance, sh.start_farmer_history])
 def test_waiting_files_are_counted_in_one_batch(spark, start):
     work = tempfile.mkdtemp(prefix="stream-test-")
