@@ -56,6 +56,16 @@ def test_pairs_of_one_busy_farmer_are_made_by_several_tasks(spark):
     assert max(busy.count(t) for t in set(busy)) < 0.6 * len(busy)
 
 
+def test_scores_of_topics_do_not_leave_the_farmer(spark):
+    day = F.lit("2024-01-01").cast("date")
+    rows = spark.createDataFrame([("1", "a", ["x", "y"], 1), ("2", "b", ["x"], 0), ("3", "c", ["z"], None)], "ID string, farmer_name string, topics array<string>, adopted_within_120_days int")
+    found = farmers.suggested_topics(rows.withColumn("day", day))
+    assert plan(found).count("Exchange ") == 1
+    # Overall 1/2; x (1 + 5) / 12, y (1 + 5) / 11, z 1/2.
+    assert {(r.farmer_name, r["rank"], r.topic, round(r.score, 6)) for r in found.collect()} == {
+        ("a", 1, "z", 0.5), ("b", 1, "y", 0.545455), ("b", 2, "z", 0.5), ("c", 1, "y", 0.545455), ("c", 2, "x", 0.5)}
+
+
 @pytest.mark.parametrize("job", [text.tfidf_weights, text.tfidf_row_stats])
 def test_term_weights_are_found_where_the_row_lies(spark, job):
     rows = spark.createDataFrame([("1", "milk feed milk"), ("2", ""), ("3", None)], "ID string, t string")
