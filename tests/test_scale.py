@@ -66,6 +66,18 @@ def test_scores_of_topics_do_not_leave_the_farmer(spark):
         ("a", 1, "z", 0.5), ("b", 1, "y", 0.545455), ("b", 2, "z", 0.5), ("c", 1, "y", 0.545455), ("c", 2, "x", 0.5)}
 
 
+def test_trainings_are_moved_to_their_farmer_once(spark):
+    schema = "farmer_name string, ID string, d string, topics array<string>, trainers array<string>"
+    rows = spark.createDataFrame([("a", "2", "2024-01-05", ["x", "y"], ["T"]), ("a", "2", "2024-01-05", ["x", "y"], ["T"]), ("a", "1", "2024-01-05", [], ["U", "T"]),
+                                  ("a", "3", "2024-03-01", ["z", "y", "x"], [])], schema).withColumn("day", F.to_date("d"))
+    absent = [c for c in farmers.FROM_FIRST if c not in rows.columns]
+    found = farmers.summary_records([rows.withColumns({c: F.lit(None).cast("string") for c in absent})])
+    assert plan(found).count("Exchange ") == 1
+    r = found.first()
+    assert (r.ID, r.trainer, r.first_training_date, r.days_to_second_training) == ("1", "U", "2024-01-05", 0)
+    assert (r.num_total_trainings, r.num_trainings_30d, r.num_trainings_60d, r.num_repeat_trainings, r.num_unique_trainers) == (3, 2, 3, 1, 2)
+
+
 @pytest.mark.parametrize("job", [text.tfidf_weights, text.tfidf_row_stats])
 def test_term_weights_are_found_where_the_row_lies(spark, job):
     rows = spark.createDataFrame([("1", "milk feed milk"), ("2", ""), ("3", None)], "ID string, t string")
