@@ -30,3 +30,10 @@ def test_base_matrix_columns(spark, sf0001):
     both = matrix.join(ratios, "ID")
     assert both.count() == matrix.count()
     assert both.where((F.col("is_repeat_topic") == 1) != (F.col("ratio") > 0)).isEmpty()
+
+
+def test_term_weights_are_found_as_the_matrix_is_read(spark, sf0001):
+    matrix = recipes.base_feature_matrix(spark, sf0001)
+    stored = spark.read.parquet(*matrix.inputFiles()).columns
+    assert {"tfidf_0", "tfidf_sum"} <= set(matrix.columns)
+    assert "num_prior" in stored and not [c for c in stored if c.startswith("tfidf_")]
