@@ -1,6 +1,9 @@
-"""List text on made-up rows."""
+"""List text and topic vocabularies on made-up rows."""
+
+import math
 
 from fieldcast.functions.lists import parse_list
+from fieldcast.operators.text import fit_vocabulary
 
 
 def plan(df) -> str:
@@ -13,3 +16,16 @@ def test_list_items_lose_every_kind_of_edge_space_without_a_pattern_search(spark
     out = rows.select(parse_list("t").alias("items"))
     assert [r.items for r in out.collect()] == [["A b", "C"], ["x"], [], []]
     assert "regexp" not in plan(out)
+
+
+def test_vocabulary_counts_rows_and_occurrences_of_words_and_pairs(spark):
+    # Made-up topic names.
+    texts = ["goat feed goat feed", "feed goat", "", None, "milk", "goat feed"]
+    rows = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "ID string, t string").repartition(3)
+    vocabulary = fit_vocabulary(rows, "ID", "t", [], max_terms=3)
+    idf = lambda df: math.log((1 + len(texts)) / (1 + df)) + 1
+    # "feed" and "goat" occur four times in three rows, "goat feed" three times in two; "feed goat" comes fourth.
+    want = {"feed": idf(3), "goat": idf(3), "goat feed": idf(2)}
+    got = {r.term: r.idf for r in vocabulary.collect()}
+    assert got.keys() == want.keys() and all(math.isclose(got[t], want[t]) for t in want)
+    assert "Generate" not in plan(vocabulary)
