@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from fieldcast.plans import attendance, recipes, summary
+from fieldcast.session import written_table
 
 
 def test_ingest_is_written(spark, sf0001, tmp_path):
@@ -37,3 +38,11 @@ def test_term_weights_are_found_as_the_matrix_is_read(spark, sf0001):
     stored = spark.read.parquet(*matrix.inputFiles()).columns
     assert {"tfidf_0", "tfidf_sum"} <= set(matrix.columns)
     assert "num_prior" in stored and not [c for c in stored if c.startswith("tfidf_")]
+
+
+def test_session_matrix_stores_no_list_text_that_is_parsed_already(spark, sf0001, monkeypatch):
+    stored = {}
+    monkeypatch.setattr(recipes, "written_table", lambda df, name: stored.setdefault(name, written_table(df, name)))
+    recipes.session_feature_matrix(spark, sf0001)
+    assert {"parsed-history", "parsed-train", "parsed-test"} <= stored.keys()
+    assert not [c for t in stored.values() for c in t.columns if c in ("trainer", "topics_list")]
