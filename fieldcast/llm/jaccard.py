@@ -9,10 +9,12 @@ inverted lists out of the search:
 3. every list has a leader, its smallest set, and each member is compared with the leader
    it meets most, then with the others it meets often enough and is not yet joined to, so
    a large group of near copies needs about one comparison a member;
-4. the links found so far form components; only sets of different components that still
-   meet in a list are compared with each other, so no link between different texts is lost.
-   Each list is searched inside one task, by sketches that bound how far two sets differ,
-   so a passage that many texts share does not turn into a table of all their pairs.
+4. the links found so far form components; each set is compared with the closest one, by
+   sketches, that it meets outside its component, as long as most of these pairs are similar;
+5. only sets of different components that still meet in a list are then all compared with
+   each other, so no link between different texts is lost.  Each list is searched inside
+   one task, by sketches that bound how far two sets differ, so a passage that many texts
+   share does not turn into a table of all their pairs.
 
 How often two sets meet bounds their overlap, which rules most pairs out without their
 texts.  The others are compared in full by a DivideSkip search: short lists are merged
@@ -46,6 +48,8 @@ BROADCAST_IDS = 500_000
 BLOCK = 400
 #: Members of a list that are compared with each other in one go; longer lists are split into blocks.
 LIST_BLOCK = 4000
+#: Meetings of two sets that a task holds before it counts them.
+MET_AT_ONCE = 2_000_000
 #: 64-bit words of a set's sketch.
 SKETCH = 16
 _RARE = np.uint64(1) << np.uint64(62)
@@ -172,22 +176,24 @@ def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from out.to_batches(50_000)
 
 
-def _met(percent: int):
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pairs of sets (x, y) from different components that meet in a list and may be similar by their sketches."""
-        held = list(batches)
-        if not held:
-            return
-        table = pa.Table.from_batches(held)
-        shingle, low, high, n = (table[c].to_numpy() for c in ("shingle", "low", "high", "n"))
-        order = np.lexsort((n, high, low, shingle))
-        shingle, low, high, n = shingle[order], low[order], high[order], n[order].astype(np.int64)
-        name, component, block = (table[c].to_numpy()[order] for c in ("name", "component", "block"))
-        sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype=np.uint64).reshape(-1, SKETCH)[order]
-        last = np.ones(len(n), dtype=bool)
-        last[:-1] = (shingle[1:] != shingle[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])
-        ends = np.flatnonzero(last) + 1
-        end = np.repeat(ends, np.diff(ends, prepend=0))
+def _near(table: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray, Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+    """Names and sizes of the sets in some lists, and the pairs that meet in one and may be similar by their sketches.
+
+    Pairs are of different components and come as places (x, y) among the names, x below y,
+    with the share of both sets in which their sketches differ; once for each list.
+    """
+    shingle, low, high, n = (table[c].to_numpy() for c in ("shingle", "low", "high", "n"))
+    order = np.lexsort((n, high, low, shingle))
+    shingle, low, high, n = shingle[order], low[order], high[order], n[order].astype(np.int64)
+    name, component, block = (table[c].to_numpy()[order] for c in ("name", "component", "block"))
+    sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype=np.uint64).reshape(-1, SKETCH)[order]
+    last = np.ones(len(n), dtype=bool)
+    last[:-1] = (shingle[1:] != shingle[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])
+    ends = np.flatnonzero(last) + 1
+    end = np.repeat(ends, np.diff(ends, prepend=0))
+    names, first, place = np.unique(name, return_index=True, return_inverse=True)
+
+    def pairs() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         # Compare every member with the next one of its list, then with the one after that, and so on.
         # Lists ascend by size, so a member is through once the other set is too large.
         x, step = np.arange(len(n)), 0
@@ -202,11 +208,53 @@ def _met(percent: int):
             total = n[a] + n[b]
             # The overlap is at most (total - apart) / 2.
             near = (100 + percent) * (total - apart) >= 2 * percent * total
-            a, b = a[near], b[near]
+            a, b = place[a[near]], place[b[near]]
             if len(a):
-                swap = name[a] > name[b]
-                a, b = np.where(swap, b, a), np.where(swap, a, b)
-                yield pa.RecordBatch.from_arrays([pa.array(name[a]), pa.array(name[b]), pa.array(n[a].astype(np.int32)), pa.array(n[b].astype(np.int32))], ["x", "y", "nx", "ny"])
+                yield np.minimum(a, b), np.maximum(a, b), apart[near] / total[near]
+
+    return names, n[first].astype(np.int32), pairs()
+
+
+def _closest(percent: int):
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For every set (x) the one (y) of another component that its sketch is closest to, among those it meets here."""
+        held = list(batches)
+        if not held:
+            return
+        names, _, pairs = _near(pa.Table.from_batches(held), percent)
+        least, partner = np.full(len(names), np.inf), np.full(len(names), -1)
+        for a, b, apart in pairs:
+            for x, y in ((a, b), (b, a)):
+                np.minimum.at(least, x, apart)
+                best = least[x] == apart
+                partner[x[best]] = y[best]
+        x = np.flatnonzero(partner >= 0)
+        yield pa.RecordBatch.from_arrays([pa.array(names[x]), pa.array(names[partner[x]]), pa.array(least[x])], ["x", "y", "apart"])
+
+    return choose
+
+
+def _met(percent: int):
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pairs of sets (x, y) from different components that may be similar, and in how many of the lists here they meet."""
+        held = list(batches)
+        if not held:
+            return
+        names, sizes, pairs = _near(pa.Table.from_batches(held), percent)
+
+        def counted(found: list[np.ndarray]) -> pa.RecordBatch:
+            pair, times = np.unique(np.concatenate(found), return_counts=True)
+            x, y = pair // len(names), pair % len(names)
+            return pa.RecordBatch.from_arrays([*map(pa.array, (names[x], names[y], sizes[x], sizes[y], times.astype(np.int32)))], ["x", "y", "nx", "ny", "times"])
+
+        found: list[np.ndarray] = []
+        for x, y, _ in pairs:
+            found.append(x * len(names) + y)
+            if sum(map(len, found)) > MET_AT_ONCE:
+                yield counted(found)
+                found = []
+        if found:
+            yield counted(found)
 
     return meet
 
@@ -321,9 +369,9 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     def possible(met: DataFrame) -> DataFrame:
         """Pairs of doc_ids (a, b), and how often they meet, of the sets (x, y) that can still be similar.
 
-        ``met`` has a row for every list in which two sets meet, with their sizes nx and ny.
+        ``met`` says in how many lists (``times``) two sets meet, in one row or several, with their sizes nx and ny.
         """
-        pairs = met.groupBy("x", "y").agg(F.count(F.lit(1)).alias("met"), F.max("nx").cast("long").alias("nx"), F.max("ny").cast("long").alias("ny"))
+        pairs = met.groupBy("x", "y").agg(F.sum("times").alias("met"), F.max("nx").cast("long").alias("nx"), F.max("ny").cast("long").alias("ny"))
         nx, ny = F.col("nx"), F.col("ny")
         pairs = pairs.where((F.least(nx, ny) * 100 >= F.greatest(nx, ny) * percent) & (enough(nx, ny) | enough(ny, nx)))
         side = lambda c, doc_id: sets.select(F.col("name").alias(c), F.col("last").alias(f"last_{c}"), F.col("doc_id").alias(doc_id))
@@ -336,22 +384,41 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
         found = joined.select(F.col("node").alias(doc_id), F.col("component").alias(label))
         return table.join(found, doc_id, "left").withColumn(label, F.coalesce(label, doc_id))
 
-    led = written_table(possible(shared.where("name <> leader").select(F.col("leader").alias("x"), F.col("name").alias("y"), F.col("leader_n").alias("nx"), F.col("n").alias("ny"))), "shingle-led")
+    led = written_table(possible(shared.where("name <> leader").select(F.col("leader").alias("x"), F.col("name").alias("y"), F.col("leader_n").alias("nx"), F.col("n").alias("ny"), F.lit(1).alias("times"))), "shingle-led")
     nearest = led.groupBy("b").agg(F.max_by("a", F.struct("met", "a")).alias("a")).select("a", "b")
     links = written_table(similar(nearest, rows, percent), "shingle-links")
     joined = components(links)
     others = labelled(labelled(led, "a", "ca"), "b", "cb").where("ca <> cb").select("a", "b")
     links = links.unionByName(written_table(similar(others, rows, percent), "shingle-links"))
     joined = components(links)
-    placed = labelled(shared.select("shingle", "name", "n", "size").join(sets.select("name", "doc_id"), "name"), "doc_id", "component")
-    split = placed.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("shingle")
-    # Every two blocks of a long list meet in one place, and so does each block with itself.
-    blocks = F.ceil(F.col("size") / LIST_BLOCK).cast("int")
-    dealt = (placed.join(split, "shingle").withColumn("block", F.pmod(F.xxhash64("name"), blocks).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-             .join(docs.select("doc_id", "sketch"), "doc_id")
-             .select("shingle", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "name", "n", "component", "sketch"))
-    met = dealt.repartition(parts, "shingle", "low", "high").mapInArrow(_met(percent), "x long, y long, nx int, ny int")
+
+    def unsettled() -> DataFrame:
+        """The lists whose members are not all in one component, with the members' components and sketches."""
+        placed = labelled(shared.select("shingle", "name", "n", "size").join(sets.select("name", "doc_id"), "name"), "doc_id", "component")
+        split = placed.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("shingle")
+        # Every two blocks of a long list meet in one place, and so does each block with itself.
+        blocks = F.ceil(F.col("size") / LIST_BLOCK).cast("int")
+        dealt = (placed.join(split, "shingle").withColumn("block", F.pmod(F.xxhash64("name"), blocks).cast("int"))
+                 .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+                 .join(docs.select("doc_id", "sketch"), "doc_id")
+                 .select("shingle", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "name", "n", "component", "sketch"))
+        return dealt.repartition(parts, "shingle", "low", "high")
+
+    doc_id = lambda c, out: sets.select(F.col("name").alias(c), F.col("doc_id").alias(out))
+    compared, linked = 0, 0
+    while 2 * linked >= compared:
+        # One partner a set: groups of near copies grow together before all their pairs would be compared.
+        near = unsettled().mapInArrow(_closest(percent), "x long, y long, apart double").groupBy("x").agg(F.min_by("y", F.struct("apart", "y")).alias("y"))
+        near = near.join(doc_id("x", "a"), "x").join(doc_id("y", "b"), "y").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        near = written_table(near.distinct(), "shingle-nearest")
+        compared = near.count()
+        if not compared:
+            break
+        found = written_table(similar(near, rows, percent), "shingle-links")
+        linked = found.count()
+        links = links.unionByName(found)
+        joined = components(links)
+    met = unsettled().mapInArrow(_met(percent), "x long, y long, nx int, ny int, times int")
     more = similar(possible(met).select("a", "b"), rows, percent)
     found = components(links.unionByName(more))
     # Documents with equal sets share their set's component.

@@ -5,10 +5,11 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fieldcast.llm import decontaminate, huffman, language, mixing, quality, simhash, tokens
+from fieldcast.llm import decontaminate, huffman, jaccard, language, mixing, quality, simhash, tokens
 
 SCHEMA = "doc_id long, text string, source string, at int"
 TEXTS = ["Hello, worlds. It's 42!", "Été déjà vu, Straße.", None, "", "  ", "<|endoftext|> a\x1cb c\xa0d", "thing " * 400, "x" * 3000, "Hello, worlds. It's 42!"]
@@ -153,3 +154,36 @@ def test_texts_without_letters_are_undetermined(spark):
     model = language.train([b"abc abc", b"xyz xyz"], np.array([0, 1]), 2, steps=2)
     rows = spark.createDataFrame([(1, None), (2, "12 !"), (3, "abc"), (4, "")], "doc_id long, text string")
     assert {r.doc_id: r.lang_pred == "und" for r in language.identify(rows, ["p", "q"], model).collect()} == {1: True, 2: True, 3: False, 4: True}
+
+
+def test_sets_that_meet_often_make_one_pair():
+    # Thirty sets, all in the same forty lists, with equal sketches.
+    n_sets, n_lists = 30, 40
+    name, shingle = np.tile(np.arange(n_sets), n_lists), np.repeat(np.arange(n_lists), n_sets)
+    same = np.zeros(len(name), np.int32)
+    lists = pa.record_batch({"shingle": shingle, "low": same, "high": same, "block": same, "name": name, "n": same + 100, "component": name,
+                             "sketch": pa.array([bytes(8 * jaccard.SKETCH)] * len(name), pa.binary())})
+    met = pa.Table.from_batches(jaccard._met(75)(iter([lists])))
+    assert met.num_rows == n_sets * (n_sets - 1) // 2 and set(met["times"].to_pylist()) == {n_lists}
+    closest = pa.Table.from_batches(jaccard._closest(75)(iter([lists])))
+    assert closest["x"].to_pylist() == list(range(n_sets)) and all(x != y for x, y in zip(closest["x"].to_pylist(), closest["y"].to_pylist(), strict=True))
+
+
+def test_groups_of_near_copies_equal_brute_force(spark):
+    # Made-up texts: copies of one list of words, each with changes of its own, so that many pairs lie close to the limit.
+    rng = np.random.default_rng(5)
+    texts = []
+    for k in range(60):
+        words = [f"w{n}" for n in range(300)]
+        for at in rng.choice(300, 8, replace=False):
+            words[at] = f"new{k}x{at}"
+        texts.append(" ".join(words))
+    found = {r.doc_id: r.component_id for r in jaccard.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(296)} for t in texts]
+    want = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                low, high = sorted((want[a], want[b]))
+                want = [low if c == high else c for c in want]
+    assert found == dict(enumerate(want))
