@@ -101,11 +101,11 @@ def decode(payloads: list[bytes], checkpoints: list[np.ndarray], sizes: np.ndarr
     base = np.cumsum([0, *map(len, payloads[:-1])]) * 8
     at = np.concatenate(checkpoints) + np.repeat(base, lanes)
     symbol, wide = table
+    # Each word with the next one behind it, so that a look-ahead takes one access.
+    words = (words[:-1] << np.uint64(32)) | words[1:]
     out = np.empty((len(at), STRIDE), dtype=np.uint32)
     for k in range(STRIDE):
-        word = at >> 5
-        ahead = (words[word] << np.uint64(32)) | words[np.minimum(word + 1, len(words) - 1)]
-        ahead = (ahead << (at & 31).astype(np.uint64)) >> np.uint64(64 - MAX_BITS)
+        ahead = ((words[at >> 5] << (at & 31).view(np.uint64)) >> np.uint64(64 - MAX_BITS)).view(np.int64)
         out[:, k] = symbol[ahead]
         at = np.minimum(at + wide[ahead], (len(words) - 1) * 32)
     left = np.full(len(at), STRIDE)

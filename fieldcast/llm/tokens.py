@@ -3,7 +3,7 @@
 The tokenizer drops white space and never merges across it, so over words (runs of bytes
 without ASCII white space) it is a deterministic transducer with a single state between
 words: each word is a transition that emits a fixed list of ids.  Transitions are compiled
-with the tokenizers library when a word is first met and kept in one table per Python worker, up to a
+with the tokenizers library when a word is first met and kept in a table until the task ends, up to a
 bound; counts and ids come from the same table.  A text may be cut anywhere: each piece becomes a state map (an open head, the
 count inside, an open tail), and state maps compose associatively, so a very long text is
 counted piece by piece with a scan over their maps.
@@ -16,7 +16,6 @@ import os
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache, reduce
-from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +31,9 @@ PIECE_BYTES = 1 << 20
 ID_BYTES = 4
 
 #: Marks that close a word and form a run of their own after letters.
-_MARKS = (b".", b",")
+_MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+#: Bytes of ASCII and Latin-1 characters in UTF-8.
+_LATIN = bytes(range(0xC4))
 _SPACES = b" \t\n\r\x0b\x0c"
 #: Byte-level vocabularies write printable Latin-1 bytes as themselves and number the others from 256 on.
 _UNPRINTED = [*range(33), *range(127, 161), 173]
@@ -62,40 +63,50 @@ class Transducer(dict):
         self.tokenizer.no_padding()
         self.merge = self.tokenizer.model.tokenize
         self.held = 0
-
-    def compile(self, texts: list[list[bytes]]) -> None:
-        """Add the transitions of all words not yet known."""
-        new = set(filterfalse(self.__contains__, chain.from_iterable(texts)))
-        if len(self) + len(new) > TRANSITIONS or self.held > TRANSITION_BYTES:
-            self.held = 0
-            self.clear()
-            new = set(chain.from_iterable(texts))
-        rest = []
-        for word in new:
-            core = word[:-1] if word[-1:] in _MARKS and len(word) > 1 else word
-            low = core.lower()
-            if not core.isalpha():
-                # Latin letters beyond ASCII stay one run of letters and need no composing either.
-                text = core.decode()
-                if not text.isalpha() or max(text) >= "\u0100":
-                    rest.append(word)
-                    continue
-                low = text.lower().encode()
-            # Case and a closing mark change nothing else, so such words share their core's transition.
-            if low not in self:
-                self[low] = self._merged(low)
-            if core is not word:
-                mark = word[-1:]
-                if mark not in self:
-                    self[mark] = self._merged(mark)
-                self[word] = self[low] + self[mark]
-            elif word != low:
-                self[word] = self[low]
-        for k in range(0, len(rest), 50_000):
-            part = rest[k : k + 50_000]
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.update((w, _ids(e.ids)) for w, e in zip(part, encoded, strict=True))
-        self.held += sum(len(w) + len(self[w]) for w in new)
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+
+    def words(self, text: bytes) -> list[bytes]:
+        """The text's words, in lower case where that changes no token, so that fewer differ.
+
+        Case counts in special strings, and where a letter is composed with a mark of its own.
+        """
+        low = text.lower()
+        plain = not text.translate(None, _LATIN) and not any(s in low for s in self.special)
+        return (low if plain else text).split()
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) > TRANSITIONS or self.held > TRANSITION_BYTES:
+            self.release()
+        # A closing run of marks is a token run of its own, so words share the transitions of their core and of their marks.
+        core = word.rstrip(_MARKS)
+        if not core:
+            ids = self._merged(word)
+        elif core.isalpha():
+            ids = self._letters(core.lower(), word)
+        else:
+            # Latin letters beyond ASCII stay one run of letters and need no composing either.
+            text = core.decode()
+            if text.isalpha() and not core.translate(None, _LATIN):
+                ids = self._letters(text.lower().encode(), word)
+            else:
+                ids = _ids(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
+        self[word] = ids
+        self.held += len(word) + len(ids)
+        return ids
+
+    def _letters(self, low: bytes, word: bytes) -> bytes:
+        """Ids of a word that is the letters ``low``, in any case, and closing marks."""
+        ids = self.get(low)
+        if ids is None:
+            ids = self[low] = self._merged(low)
+        marks = word[len(low) :]
+        return ids + self[marks] if marks else ids
+
+    def release(self) -> None:
+        """Forget all transitions and give their memory back, as the process goes on to other tasks."""
+        self.held = 0
+        self.clear()
+        pa.default_memory_pool().release_unused()
 
     def _merged(self, core: bytes):
         signs = core.decode() if core.isascii() else core.decode("latin-1").translate(_BYTE_SIGNS)
@@ -139,7 +150,6 @@ def count_tokens(text: bytes, table: Transducer, piece_bytes: int = PIECE_BYTES)
     """Tokens of a whole text, by composing the state maps of its pieces."""
 
     def count(words: list[bytes]) -> int:
-        table.compile([words])
         return sum(map(len, map(table.__getitem__, words))) // ID_BYTES
 
     maps = (state_map(text[k : k + piece_bytes], count) for k in range(0, len(text), piece_bytes))
@@ -160,17 +170,15 @@ def text_sizes(rows: DataFrame, keys: list[str], tokenizer: str | None = None) -
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = transducer(spec)
+        known = table.__getitem__
         for batch in batches:
             n_bytes, n_tokens = [], []
             for _, texts in text_slices(batch):
                 n_bytes += map(len, texts)
-                split = [t.split() if len(t) <= PIECE_BYTES else None for t in texts]
-                table.compile([w for w in split if w])
-                known = table.__getitem__
-                short = [sum(map(len, map(known, w))) // ID_BYTES if w is not None else None for w in split]
-                n_tokens += [count_tokens(t, table) if n is None else n for n, t in zip(short, texts, strict=True)]
+                n_tokens += [sum(map(len, map(known, table.words(t)))) // ID_BYTES if len(t) <= PIECE_BYTES else count_tokens(t, table) for t in texts]
             yield pa.RecordBatch.from_arrays([*map(batch.column, keys), pa.array(n_bytes, pa.int64()), pa.array(n_tokens, pa.int64())],
                                              [*keys, "n_bytes", "n_tokens"])
+        table.release()
 
     rows = rows.select(*keys, F.col("text").cast("string").alias("text"))
     return rows.mapInArrow(count, StructType([*rows.schema.fields[:-1], StructField("n_bytes", LongType()), StructField("n_tokens", LongType())]))
@@ -198,17 +206,16 @@ def token_ids(documents: DataFrame, end_id: int, tokenizer: str | None = None) -
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = transducer(spec)
+        known = table.__getitem__
         total = np.zeros(1, dtype=np.int64)
         for batch in batches:
             for first, texts in text_slices(batch):
-                split = [t.split() for t in texts]
-                table.compile(split)
-                known = table.__getitem__
-                ids = [b"".join(map(known, words)) + end for words in split]
+                ids = [b"".join(map(known, table.words(t))) + end for t in texts]
                 found = np.bincount(np.frombuffer(b"".join(ids), dtype="<u4"), minlength=len(total))
                 found[: len(total)] += total
                 total = found
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(ids)), pa.array(ids, pa.binary()), pa.array([False] * len(ids))], names)
+        table.release()
         yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.array([total.astype("<i8").tobytes()], pa.binary()), pa.array([True])], names)
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))

@@ -156,6 +156,26 @@ def test_texts_without_letters_are_undetermined(spark):
     assert {r.doc_id: r.lang_pred == "und" for r in language.identify(rows, ["p", "q"], model).collect()} == {1: True, 2: True, 3: False, 4: True}
 
 
+def test_words_are_forgotten_when_a_task_ends(documents):
+    spec = tokens.tokenizer_text()
+
+    def held(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(tokens.transducer(spec))] * batch.num_rows, pa.int64())], ["held"])
+
+    tokens.token_ids(documents, 2).write.format("noop").mode("overwrite").save()
+    assert {r.held for r in documents.sparkSession.range(64, numPartitions=8).mapInArrow(held, "held long").collect()} == {0}
+
+
+def test_special_strings_and_composed_letters_keep_their_case():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(tokens.tokenizer_text())
+    table = tokens.transducer(tokens.tokenizer_text())
+    for text in ("<|ENDOFTEXT|> Word", "A<|endoftext|>B Word", "H̱orn Ab", "İ ÉTÉ, It's!! (YES) ...", "x'S O'RE'' $$$ Ab$$$ Ñu,., 3.5%"):
+        assert b"".join(map(table.__getitem__, table.words(text.encode()))) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+
 def test_sets_that_meet_often_make_one_pair():
     # Thirty sets, all in the same forty lists, with equal sketches.
     n_sets, n_lists = 30, 40
