@@ -42,6 +42,8 @@ from .words import mix, slices, window_hashes, word_hashes
 SHINGLE = 5
 #: Shingles in a larger share of texts count as frequent; with 600 shingles a text there are 3 million of them at most.
 FREQUENT = 1 / 5000
+#: Shingles that a task holds before it counts which of them are frequent.
+SEEN_AT_ONCE = 6_000_000
 #: Rows of groups up to this number are sent to every executor to pick texts; more are joined by a shuffle.
 BROADCAST_IDS = 500_000
 #: Texts on either side of a group that are compared in one go.
@@ -107,19 +109,24 @@ def _surveyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(sizes)), pa.array(name), pa.array(sizes.astype(np.int32)), pa.nulls(len(sizes), pa.int32()), sketch.cast(pa.binary())], names)
             seen.append(hashes)
             n_docs += len(sizes)
-        if sum(map(len, seen)) > 4_000_000:
-            yield _frequent(seen, n_docs, names)
-            seen, n_docs = [], 0
+            if sum(map(len, seen)) > SEEN_AT_ONCE:
+                yield _frequent(seen, n_docs, names)
+                seen, n_docs = [], 0
     if seen:
         yield _frequent(seen, n_docs, names)
 
 
 def _frequent(seen: list[np.ndarray], n_docs: int, names: list[str]) -> pa.RecordBatch:
     # A shingle frequent overall is as frequent in some part; fewer than four say nothing yet.
-    shingle, times = np.unique(np.concatenate(seen), return_counts=True)
-    many = times >= max(4, FREQUENT * n_docs)
-    n = int(many.sum())
-    return pa.RecordBatch.from_arrays([pa.nulls(n, pa.int64()), pa.array(shingle[many].view(np.int64)), pa.nulls(n, pa.int32()), pa.array(times[many].astype(np.int32)), pa.nulls(n, pa.binary())], names)
+    found = []
+    # Counting takes several times the memory of what is counted, so an eighth of all hashes, by their highest bits, is counted at a time.
+    for part in range(8):
+        shingle, times = np.unique(np.concatenate([x[x >> np.uint64(59) == part] for x in seen]), return_counts=True)
+        many = times >= max(4, FREQUENT * n_docs)
+        found.append((shingle[many], times[many]))
+    shingle, times = map(np.concatenate, zip(*found, strict=True))
+    n = len(shingle)
+    return pa.RecordBatch.from_arrays([pa.nulls(n, pa.int64()), pa.array(shingle.view(np.int64)), pa.nulls(n, pa.int32()), pa.array(times.astype(np.int32)), pa.nulls(n, pa.binary())], names)
 
 
 def first_shingles(n: np.ndarray, percent: int) -> np.ndarray:

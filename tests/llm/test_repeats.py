@@ -1,9 +1,11 @@
 """Removal of repeated passages and near-duplicate groups against brute force, on texts made up for the test."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fieldcast.llm import jaccard
@@ -110,3 +112,21 @@ def test_sketches_differ_in_no_more_bits_than_their_sets():
     for a in range(len(sets)):
         for b in range(a):
             assert np.bitwise_count(sketches[a] ^ sketches[b]).sum() <= len(sets[a] ^ sets[b])
+
+
+def test_frequent_shingles_are_counted_in_little_memory():
+    words = np.random.default_rng(0).integers(0, 1 << 40, (400, 5000)).astype(str)
+    words[:5, :500] = words[0, :500]
+    batch = pa.RecordBatch.from_pydict({"doc_id": pa.array(range(400), pa.int64()), "text": [" ".join(row) for row in words]})
+    del words
+    # Tables that are made once and kept do not count.
+    list(jaccard._surveyed(iter([batch.slice(0, 50)])))
+    tracemalloc.start()
+    try:
+        found = pa.Table.from_batches(jaccard._surveyed(iter([batch]))).to_pydict()
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    # Two million shingles of eight bytes.
+    assert most < 60e6
+    assert [t for t in found["times"] if t is not None] == [5] * 496
